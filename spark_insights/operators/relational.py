@@ -65,3 +65,22 @@ def top_k(df: DataFrame, order_by: Sequence[Column], k: int, rank_col: str = "ra
     """The ``k`` first rows by ``order_by``, numbered from 1 (a bounded top-k, then a rank)."""
     limited = df.orderBy(*order_by).limit(k)
     return limited.withColumn(rank_col, F.row_number().over(Window.orderBy(*order_by)))
+
+
+def sequential_ids(df: DataFrame, order_by: Sequence[Column], start, name: str = "id") -> DataFrame:
+    """Number rows ``start + 1, start + 2, ...`` in ``order_by`` order without a single-task window.
+
+    The frame is range-partitioned by the sort and checkpointed so partition membership
+    is fixed; partition sizes (one row per partition) give each partition's offset, and
+    rows are numbered inside their partition only.
+    """
+    from spark_insights.session import cut_lineage
+
+    sorted_df = cut_lineage(df.orderBy(*order_by).withColumn("__pid", F.spark_partition_id()))
+    sizes = sorted_df.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
+    prior = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__pid", F.coalesce(F.sum("__n").over(prior), F.lit(0)).alias("__off"))
+    within = Window.partitionBy("__pid").orderBy(*order_by)
+    return sorted_df.join(offsets, "__pid").withColumn(
+        name, (F.lit(start) + F.col("__off") + F.row_number().over(within)).cast("bigint")) \
+        .drop("__pid", "__off")
