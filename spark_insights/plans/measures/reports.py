@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spark_insights.functions import round_half_even
 from spark_insights.operators import stats
 from spark_insights.sources.tables import read_table
 
@@ -86,3 +87,34 @@ def pearson_skewness_job(spark: SparkSession, root: str) -> DataFrame:
 
 def rank_correlation_job(spark: SparkSession, root: str) -> DataFrame:
     return rank_correlation(read_table(spark, root, "price_bars"), "close", "volume")
+
+
+# Body-mass bands: upper BMI bound (inclusive) and label, in order; above the last is 'obese'.
+BMI_BANDS = [(18.5, "underweight"), (24.9, "normal_weight"), (29.9, "overweight"), (None, "obese")]
+POUNDS_PER_KG = 2.2
+
+
+def bmi_report(bodies: DataFrame, height_cm: str = "height_cm", weight_lb: str = "weight_lb") -> DataFrame:
+    """Count and mean BMI (4 places) per weight band and overall; empty bands are listed.
+
+    One ``rollup`` gives the per-band rows and the overall row in one aggregate.
+    """
+    bmi = (F.col(weight_lb) / POUNDS_PER_KG) / F.pow(F.col(height_cm) / 100.0, 2)
+    band = None
+    for upper, label in BMI_BANDS:
+        if upper is None:
+            band = band.otherwise(F.lit(label))
+        else:
+            band = (F.when(F.col("bmi") <= upper, F.lit(label)) if band is None
+                    else band.when(F.col("bmi") <= upper, F.lit(label)))
+    scored = bodies.where(F.col(height_cm).isNotNull() & F.col(weight_lb).isNotNull()) \
+        .select(bmi.alias("bmi")).withColumn("band", band)
+    agg = scored.rollup("band").agg(F.count(F.lit(1)).alias("n"), F.avg("bmi").alias("mean"),
+                                    F.grouping("band").alias("g"))
+    spark = bodies.sparkSession
+    bands = spark.createDataFrame([(i, label) for i, (_, label) in enumerate(BMI_BANDS)] + [(len(BMI_BANDS), "all")],
+                                  "pos int, band string")
+    rows = agg.select(F.when(F.col("g") == 1, F.lit("all")).otherwise(F.col("band")).alias("band"), "n", "mean")
+    return bands.join(rows, "band", "left").select(
+        "band", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
+        round_half_even(F.col("mean"), 4).alias("mean_bmi"), "pos").orderBy("pos").drop("pos")
