@@ -20,7 +20,7 @@ qt AS (SELECT item_id, unnest({TOKENS.format(c="text")}) AS term FROM benchmark)
 qtf AS (SELECT item_id, term, count(*) * any_value(idf) AS w FROM qt JOIN idf USING (term) GROUP BY item_id, term),
 qw AS (SELECT item_id, term, w / sqrt(sum(w * w) OVER (PARTITION BY item_id)) AS wq FROM qtf),
 s AS (SELECT item_id, doc_id, sum(wq * weight) AS cosine FROM qw JOIN dw USING (term) GROUP BY item_id, doc_id),
-b AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY cosine DESC, doc_id) AS rn FROM s) WHERE rn = 1)
+b AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY round(cosine, 12) DESC, doc_id) AS rn FROM s) WHERE rn = 1)
 SELECT q.item_id, b.doc_id, b.cosine FROM benchmark q LEFT JOIN b USING (item_id)
 """
 
