@@ -18,6 +18,10 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streaming state (per-session click lists, seen sale-line ids) grows with the input;
+    # RocksDB keeps it on local disk and checkpoints it incrementally, not in the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -40,13 +44,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     A cluster names a folder every executor can reach; it is read from the session and
-    never replaced. Only when nothing is set (a test on one machine) does this pick a
-    fresh folder under the system temporary directory.
+    never replaced. Only a local-mode session (one machine, as in tests) with nothing set
+    gets a fresh folder under the system temporary directory; on a cluster an unset
+    folder is an error, because a machine-local folder would not survive a lost executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         import tempfile
 
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+
         root = tempfile.mkdtemp(prefix="spark-insights-ckpt-")
         spark.sparkContext.setCheckpointDir(root)
     elif spark.sparkContext.getCheckpointDir() is None:
