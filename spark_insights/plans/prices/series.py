@@ -74,9 +74,14 @@ def naive_errors(clean: DataFrame) -> DataFrame:
 FORECAST_SCHEMA = "ticker string, trade_date date, actual double, forecast double"
 
 
-def _ar_forecast(pdf: pd.DataFrame, p: int = AR_ORDER) -> pd.DataFrame:
+def _ar_forecast(pdf: pd.DataFrame) -> pd.DataFrame:
     """Least-squares AR(p) with intercept on first differences of the training closes, then a
-    recursive forecast over the test dates. Falls back to the last close with too little data."""
+    recursive forecast over the test dates. Falls back to the last close with too little data.
+
+    Takes only the group's frame: ``applyInPandas`` passes the grouping key as well to a
+    function of two parameters.
+    """
+    p = AR_ORDER
     pdf = pdf.sort_values("trade_date")
     train = pdf[pdf["split"] == "train"]["close"].to_numpy(dtype=float)
     test = pdf[pdf["split"] == "test"]
