@@ -20,6 +20,15 @@ U_BITS = 52
 BUCKET_BITS = 14
 
 
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on ``keys`` where null equals null, so a null class or stratum keeps its rows."""
+    keys = list(keys)
+    renamed = right.select(*[F.col(k).alias(f"__nk_{k}") for k in keys],
+                           *[c for c in right.columns if c not in keys])
+    cond = [left[k].eqNullSafe(renamed[f"__nk_{k}"]) for k in keys]
+    return left.join(renamed, cond, "inner").drop(*[f"__nk_{k}" for k in keys])
+
+
 def with_draw(df: DataFrame, key: str | Sequence[str], seed: int, name: str = "u") -> DataFrame:
     keys = [key] if isinstance(key, str) else list(key)
     return df.withColumn(name, uniform_hash(seed, *keys))
@@ -38,7 +47,7 @@ def ranked_draws(df: DataFrame, by: Sequence[str], u: str, tiebreak: Sequence[st
     running = Window.partitionBy(*by).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*by, "__b", F.coalesce(F.sum("__n").over(running), F.lit(0)).alias("__off"))
     within = Window.partitionBy(*by, "__b").orderBy(F.col(u), *[F.col(c) for c in tiebreak])
-    ranked = bucketed.join(offsets, [*by, "__b"], "inner")
+    ranked = join_on_keys(bucketed, offsets, [*by, "__b"])
     return ranked.withColumn(rank_col, (F.col("__off") + F.row_number().over(within)).cast("bigint")) \
         .drop("__b", "__off")
 
@@ -85,7 +94,7 @@ def oversample(df: DataFrame, key: str, target: str, seed: int) -> DataFrame:
         draws = draws.unionByName(p)
     draws = draws.withColumn(
         "__r", (F.pmod(uniform_hash(f"{seed}:draw", target, "draw"), F.col("class_size")) + 1).cast("bigint"))
-    picked = draws.join(ranked, [target, "__r"], "inner").drop("class_size")
+    picked = join_on_keys(draws, ranked, [target, "__r"]).drop("class_size")
     return original.unionByName(picked.select(*df.columns, F.col("draw").cast("int").alias("draw")))
 
 
@@ -98,7 +107,7 @@ def split(df: DataFrame, key: str, seed: int, test_size: float, stratify: str |
         by = ["__all"]
     ranked = ranked_draws(with_draw(df, key, seed, "__u"), by, "__u", [key], "__r")
     sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("__n"))
-    out = ranked.join(sizes, by, "inner").withColumn(
+    out = join_on_keys(ranked, sizes, by).withColumn(
         name, F.when(F.col("__r") <= F.ceil(F.col("__n") * F.lit(test_size)), "test").otherwise("train"))
     return out.drop("__u", "__r", "__n", "__all")
 
@@ -128,3 +137,21 @@ def time_split(df: DataFrame, by: Sequence[str], order_by: Sequence[Column], tra
     n = F.count(F.lit(1)).over(Window.partitionBy(*by))
     return df.withColumn(
         name, F.when(F.row_number().over(w) <= F.floor(n * F.lit(train)), "train").otherwise("test"))
+
+
+def sample_rows(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
+    """Exactly ``min(n, rows)`` rows without replacement: those with the smallest draws."""
+    ranked = ranked_draws(with_draw(df, key, seed, "__u"), [], "__u", [key], "__r")
+    return ranked.where(F.col("__r") <= n).drop("__u", "__r")
+
+
+def stratified_sample(df: DataFrame, key: str, strata: str, fraction: float, seed: int) -> DataFrame:
+    """``round(fraction * size)`` rows (half up) of every stratum, by smallest seeded draws.
+
+    Unlike ``DataFrame.sampleBy`` the size per stratum is exact, and the choice is the same
+    on every run and any partitioning.
+    """
+    ranked = ranked_draws(with_draw(df, key, seed, "__u"), [strata], "__u", [key], "__r")
+    sizes = df.groupBy(strata).agg(F.round(F.count(F.lit(1)) * F.lit(float(fraction))).alias("__keep"))
+    return join_on_keys(ranked, sizes, [strata]).where(F.col("__r") <= F.col("__keep")) \
+        .drop("__u", "__r", "__keep")

@@ -231,3 +231,25 @@ def gaussian_kde_on_grid(df: DataFrame, by: str, value: str, points: int) -> Dat
          / (F.col("h") * math.sqrt(2 * math.pi))).alias("k"))
     return contrib.groupBy(by, "i").agg(F.first("gx").alias("x"), F.avg("k").alias("density")) \
         .select(by, (F.col("i") + 1).cast("int").alias("point"), "x", "density")
+
+
+def value_counts(df: DataFrame, col: str) -> DataFrame:
+    """Count and share of each non-null value of ``col`` (shares of the non-null rows).
+
+    The per-value counts are a partial aggregate, so a value holding most rows costs one
+    counter per task; the total comes from the small table of counts.
+    """
+    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("count"))
+    total = counts.select(F.sum("count")).scalar()  # a scalar subquery, evaluated in the plan
+    return counts.select(col, F.col("count").cast("bigint"), (F.col("count") / total).alias("share"))
+
+
+def box_summary(df: DataFrame, value: str, by: str, k: float = 1.5) -> DataFrame:
+    """Box-plot numbers of ``value`` per group of ``by``: whisker ends (the most extreme
+    values inside the ``k * IQR`` fences), interpolated quartiles and median, and the count
+    of values outside the fences."""
+    long = df.select(F.col(by).alias("group"), F.col(value).cast("double").alias("value"))
+    box = iqr_outliers(long, k, by="group")
+    med = exact_quantiles(long, ["group"], [0.5], names=["median"])
+    return box.join(med, "group", "inner").select(
+        F.col("group").alias(by), "whisker_lo", "q1", "median", "q3", "whisker_hi", "n_out")

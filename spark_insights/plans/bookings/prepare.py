@@ -168,3 +168,10 @@ def quantile_bins_job(spark: SparkSession, root: str) -> DataFrame:
 
 def class_density_job(spark: SparkSession, root: str) -> DataFrame:
     return class_density(read_bookings(spark, root))
+
+
+def booking_weight_boxes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Box-plot numbers of cleaned booking weight for attended and not attended bookings."""
+    from spark_insights.operators.stats import box_summary
+
+    return box_summary(clean_bookings(read_bookings(spark, root)), "weight", "attended")

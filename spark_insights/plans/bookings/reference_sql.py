@@ -202,3 +202,18 @@ t AS (
 mi AS (SELECT feature, sum(nxy / n * ln(nxy * n / (nx * ny))) AS mi FROM t GROUP BY feature)
 SELECT feature, mi, CAST(row_number() OVER (ORDER BY mi DESC, feature) AS INTEGER) AS rank FROM mi
 """
+
+BOOKING_WEIGHT_BOXES_SQL = f"""
+WITH {CLEAN_CTE},
+q AS (
+    SELECT attended, quantile_cont(weight, 0.25) AS q1, quantile_cont(weight, 0.5) AS median,
+           quantile_cont(weight, 0.75) AS q3
+    FROM clean WHERE weight IS NOT NULL GROUP BY attended
+),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT f.attended, min(c.weight) FILTER (WHERE c.weight BETWEEN lo AND hi) AS whisker_lo, q1, median, q3,
+       max(c.weight) FILTER (WHERE c.weight BETWEEN lo AND hi) AS whisker_hi,
+       count(*) FILTER (WHERE c.weight < lo OR c.weight > hi) AS n_out
+FROM f JOIN clean c ON c.attended = f.attended AND c.weight IS NOT NULL
+GROUP BY f.attended, q1, median, q3
+"""

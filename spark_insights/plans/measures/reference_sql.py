@@ -88,3 +88,8 @@ SELECT regr_count(y, x) AS n,
        CASE WHEN regr_sxx(ry, rx) > 0 AND regr_syy(ry, rx) > 0 THEN regr_sxy(ry, rx) / sqrt(regr_sxx(ry, rx) * regr_syy(ry, rx)) END AS spearman
 FROM r
 """
+
+EVENT_TYPE_COUNTS_SQL = """
+SELECT event_type, count(*) AS count, count(*) / sum(count(*)) OVER () AS share
+FROM events WHERE event_type IS NOT NULL GROUP BY event_type
+"""

@@ -118,3 +118,20 @@ def bmi_report(bodies: DataFrame, height_cm: str = "height_cm", weight_lb: str =
     return bands.join(rows, "band", "left").select(
         "band", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
         round_half_even(F.col("mean"), 4).alias("mean_bmi"), "pos").orderBy("pos").drop("pos")
+
+
+def event_type_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Count and share of each event type in the event log (the class balance of its kinds)."""
+    return stats.value_counts(read_table(spark, root, "events", ["event_type"]), "event_type")
+
+
+ORDER_SAMPLE_FRACTION = 0.1
+ORDER_SAMPLE_SEED = 7
+
+
+def stratified_order_sample_job(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the orders of every priority, exact in size per priority and repeatable."""
+    from spark_insights.operators.sampling import stratified_sample
+
+    orders = read_table(spark, root, "orders")
+    return stratified_sample(orders, "o_orderkey", "o_orderpriority", ORDER_SAMPLE_FRACTION, ORDER_SAMPLE_SEED)

@@ -45,3 +45,9 @@ r AS (SELECT probe_id, CAST(row_number() OVER (PARTITION BY probe_id ORDER BY di
              vec_id, distance FROM d)
 SELECT * FROM r WHERE rank <= 5
 """
+
+EMBEDDING_GRAM_SQL = """
+WITH c AS (SELECT vec_id AS k, unnest(range(len(embedding))) AS j, CAST(unnest(embedding) AS DOUBLE) AS v
+           FROM embeddings)
+SELECT a.j AS i, b.j AS j, sum(a.v * b.v) AS v FROM c a JOIN c b USING (k) GROUP BY a.j, b.j
+"""
