@@ -9,6 +9,8 @@ cumulative counts before and after one score.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -165,3 +167,23 @@ def forecast_errors(df: DataFrame, actual: str, predicted: str, by: list[str]) -
     e = F.col(predicted) - F.col(actual)
     return df.where(F.col(actual).isNotNull() & F.col(predicted).isNotNull()).groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"), F.avg(F.abs(e)).alias("mae"), F.sqrt(F.avg(e * e)).alias("rmse"))
+
+
+def compare_models(scored: DataFrame, label: str, probability: str, models: Sequence[str],
+                   by: str = "model", threshold: float = 0.5) -> DataFrame:
+    """One row per model: accuracy, ROC area, precision, recall and F1 of class 1 at
+    ``probability >= threshold``, the test size, and ``best`` = 1 for the highest area
+    (first listed model on ties).
+
+    ``models`` names the values of ``by`` to report (a short, known list); each area is
+    computed over that model's rows with the bucketed ranking of ``score_counts``.
+    """
+    metrics = classifier_metrics(scored, label, probability, threshold, by=[by])
+    rows = [metrics.where(F.col(by) == name).select(
+        by, "accuracy", roc_auc(scored.where(F.col(by) == name), label, probability).alias("auc"),
+        "precision", "recall", "f1", "n_test", F.lit(i).alias("__order")) for i, name in enumerate(models)]
+    table = rows[0]
+    for r in rows[1:]:
+        table = table.unionByName(r)
+    top = table.agg(F.min_by("__order", F.struct(-F.coalesce(F.col("auc"), F.lit(-1.0)), F.col("__order"))))
+    return table.withColumn("best", (F.col("__order") == top.scalar()).cast("int")).drop("__order")

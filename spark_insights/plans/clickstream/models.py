@@ -123,13 +123,8 @@ def purchase_model_comparison(clicks: DataFrame, buys: DataFrame, out: str, seed
     for p in preds[1:]:
         scored = scored.unionByName(p)
     scored = cut_lineage(scored)
-    metrics = evaluation.classifier_metrics(scored, "label", "p", 0.5, by=["model"])
-    rows = [metrics.where(F.col("model") == name).select(
-        "model", "accuracy", evaluation.roc_auc(scored.where(F.col("model") == name), "label", "p").alias("auc"),
-        "precision", "recall", "f1", "n_test") for name in purchase_classifiers(len(cols), n_train, seed)]
-    result = rows[0]
-    for r in rows[1:]:
-        result = result.unionByName(r)
+    names = list(purchase_classifiers(len(cols), n_train, seed))
+    result = evaluation.compare_models(scored, "label", "p", names).drop("best")
     result.write.mode("overwrite").parquet(f"{out}/metrics")
     return data.sparkSession.read.parquet(f"{out}/metrics")
 

@@ -125,3 +125,19 @@ def test_risk_contributions_add_up_to_the_margin(spark, small):
     for r in joined:
         assert r["total"] == pytest.approx(r["margin"], abs=1e-6)
         assert 0.0 <= r["probability"] <= 100.0
+
+
+def test_compare_models_reports_and_picks_best(spark):
+    rows = [("good", 1, 0.9), ("good", 1, 0.8), ("good", 0, 0.2), ("good", 0, 0.6),
+            ("flat", 1, 0.5), ("flat", 0, 0.5), ("flat", 1, 0.5), ("flat", 0, 0.5)]
+    from spark_insights.operators.evaluation import compare_models
+
+    scored = spark.createDataFrame(rows, "model string, y int, p double")
+    got = {r["model"]: r for r in compare_models(scored, "y", "p", ["flat", "good"]).collect()}
+    assert got["good"]["auc"] == pytest.approx(1.0)
+    assert got["flat"]["auc"] == pytest.approx(0.5)
+    assert got["good"]["accuracy"] == pytest.approx(0.75)
+    assert got["good"]["precision"] == pytest.approx(2 / 3)
+    assert got["flat"]["recall"] == pytest.approx(1.0)
+    assert (got["good"]["best"], got["flat"]["best"]) == (1, 0)
+    assert {r["n_test"] for r in got.values()} == {4}
