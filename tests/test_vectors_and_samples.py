@@ -91,3 +91,23 @@ def test_value_counts_and_box_summary(spark):
     assert (box["x"]["q1"], box["x"]["median"], box["x"]["q3"]) == pytest.approx((q1, med, q3))
     assert box["x"]["whisker_lo"] == 1.0 and box["x"]["whisker_hi"] == 100.0 and box["x"]["n_out"] == 0
     assert box["y"]["median"] == 3.0
+
+
+def test_nearest_vectors_blocked_matches_brute_force(spark):
+    from spark_insights.plans.text.retrieval import nearest_vectors
+
+    df, x = _vectors(spark, n=37, d=5, seed=4)
+    nulls = spark.createDataFrame([(100, None, 0), (101, None, 1)], "vec_id bigint, embedding array<float>, label int")
+    vecs = df.unionByName(nulls)
+    probes = vecs.where("label = 0")
+    got = {(r["probe_id"], r["rank"]): (r["vec_id"], r["distance"])
+           for r in nearest_vectors(vecs, probes, k=4, block_rows=7).collect()}
+    xf = x.astype(np.float32).astype(np.float64)
+    for p in range(0, 37, 2):
+        d = np.sqrt(((xf - xf[p]) ** 2).sum(axis=1))
+        cands = sorted((round(float(d[i]), 3), i) for i in range(37) if i != p)[:4]
+        for rank, (dist, i) in enumerate(cands, start=1):
+            assert got[(p, rank)][0] == i
+            assert got[(p, rank)][1] == pytest.approx(dist, abs=1e-9)
+    # The probe without a vector: no distances, so the smallest other ids, in order.
+    assert [got[(100, r)] for r in range(1, 5)] == [(0, None), (1, None), (2, None), (3, None)]
