@@ -133,7 +133,7 @@ def class_density(raw: DataFrame, points: int = 50) -> DataFrame:
 def booking_cleaning_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     clean = clean_bookings(read_bookings(spark, root))
     if out:
-        clean.write.mode("overwrite").parquet(out)
+        clean.write.parquet(out)
         return spark.read.parquet(out)
     return clean
 

@@ -109,14 +109,14 @@ def purchase_model_comparison(clicks: DataFrame, buys: DataFrame, out: str, seed
     data = sampling.split(encoded, "session", seed, TEST_SHARE, stratify="label")
     data = data.withColumn("is_validation",
                            (F.pmod(uniform_hash(f"{seed}:validation", "session"), 10) == 0))
-    data.write.mode("overwrite").parquet(f"{out}/training")
+    data.write.parquet(f"{out}/training")
     data = data.sparkSession.read.parquet(f"{out}/training")
     train, test = data.where("split = 'train'"), data.where("split = 'test'")
     n_train = train.count()
     preds = []
     for name, model in purchase_classifiers(len(cols), n_train, seed).items():
         fitted = _pipeline(cols, model).fit(train)
-        fitted.write().overwrite().save(f"{out}/models/{name}")
+        fitted.write().save(f"{out}/models/{name}")
         preds.append(fitted.transform(test).select(
             F.lit(name).alias("model"), "label", vector_to_array("probability")[1].alias("p")))
     scored = preds[0]
@@ -125,7 +125,7 @@ def purchase_model_comparison(clicks: DataFrame, buys: DataFrame, out: str, seed
     scored = cut_lineage(scored)
     names = list(purchase_classifiers(len(cols), n_train, seed))
     result = evaluation.compare_models(scored, "label", "p", names).drop("best")
-    result.write.mode("overwrite").parquet(f"{out}/metrics")
+    result.write.parquet(f"{out}/metrics")
     return data.sparkSession.read.parquet(f"{out}/metrics")
 
 
@@ -147,7 +147,7 @@ def model_recommendations(clicks: DataFrame, buys: DataFrame, out: str, n: int =
         VectorAssembler(inputCols=ITEM_NUMERIC, outputCol="features", handleInvalid="keep"),
         GBTClassifier(featuresCol="features", labelCol="label", maxIter=50, maxDepth=5, stepSize=0.1,
                       seed=seed)]).fit(data.where("split = 'train'"))
-    model.write().overwrite().save(f"{out}/model")
+    model.write().save(f"{out}/model")
     held = data.where("split = 'test'")
     scored = model.transform(held).select("session", "item_id", vector_to_array("probability")[1].alias("probability"))
     top = top_n_per_group(scored, ["session"], [F.col("probability").desc(), F.col("item_id")], n)

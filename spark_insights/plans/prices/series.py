@@ -119,14 +119,14 @@ def price_forecast(clean: DataFrame, out: str | None = None) -> DataFrame:
     """Training and test sizes and forecast errors per ticker."""
     fc = ar_forecasts(clean)
     if out:
-        fc.write.mode("overwrite").parquet(f"{out}/forecasts")
+        fc.write.parquet(f"{out}/forecasts")
         fc = clean.sparkSession.read.parquet(f"{out}/forecasts")
     sizes = with_split(clean).groupBy("ticker").agg(F.count_if(F.col("split") == "train").alias("n_train"),
                                                     F.count_if(F.col("split") == "test").alias("n_test"))
     errs = forecast_errors(fc, "actual", "forecast", ["ticker"])
     result = sizes.join(errs, "ticker", "left").select("ticker", "n_train", "n_test", "mae", "rmse")
     if out:
-        result.write.mode("overwrite").parquet(f"{out}/errors")
+        result.write.parquet(f"{out}/errors")
     return result
 
 
@@ -159,7 +159,7 @@ def _clean(spark: SparkSession, root: str) -> DataFrame:
 def price_cleaning_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     clean = _clean(spark, root)
     if out:
-        clean.write.mode("overwrite").parquet(out)
+        clean.write.parquet(out)
         return spark.read.parquet(out)
     return clean
 

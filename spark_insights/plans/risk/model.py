@@ -128,10 +128,10 @@ def risk_scoring(requests: DataFrame, out: str | None = None, seed: int = SEED):
     model = fit_risk_model(frame, seed)
     scores = score(frame, model)
     if out:
-        model.write().overwrite().save(f"{out}/model")
+        model.write().save(f"{out}/model")
         frame.sparkSession.createDataFrame([(i, f) for i, f in enumerate(FEATURES)], "position int, feature string") \
-            .write.mode("overwrite").parquet(f"{out}/feature_order")
-        scores.write.mode("overwrite").parquet(f"{out}/scores")
+            .write.parquet(f"{out}/feature_order")
+        scores.write.parquet(f"{out}/scores")
     return frame, model, scores
 
 

@@ -113,9 +113,9 @@ def conform_long(valid: DataFrame) -> DataFrame:
 def request_validation_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     checked = validate(read_table(spark, root, "risk_requests"))
     if out:
-        checked.where("status = 'ok'").drop("payload").write.mode("overwrite").parquet(f"{out}/valid")
+        checked.where("status = 'ok'").drop("payload").write.parquet(f"{out}/valid")
         checked.where("status <> 'ok'").select("request_id", "received_at", "payload", "status", "errors") \
-            .write.mode("overwrite").parquet(f"{out}/quarantine")
+            .write.parquet(f"{out}/quarantine")
     return checked.select("request_id", "status", "errors", "n_defaulted")
 
 

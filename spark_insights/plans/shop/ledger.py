@@ -132,7 +132,7 @@ def stock_after_sales_job(spark: SparkSession, root: str, out: str | None = None
     products, lines = _tables(spark, root)
     result = stock_after_sales(products, lines)
     if out:
-        result.write.mode("overwrite").parquet(out)
+        result.write.parquet(out)
         return spark.read.parquet(out)
     return result
 

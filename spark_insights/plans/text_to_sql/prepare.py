@@ -64,8 +64,8 @@ def training_examples(examples: DataFrame, seed: int = SEED, out: str | None = N
     result = split.select("example_id", "split", "instruction", "output", "n_tables")
     if out:
         report = table_count_filter(examples).select("n_removed", "pct_removed").limit(1)
-        report.write.mode("overwrite").parquet(f"{out}/filter_report")
-        result.write.mode("overwrite").partitionBy("split").parquet(f"{out}/examples")
+        report.write.parquet(f"{out}/filter_report")
+        result.write.partitionBy("split").parquet(f"{out}/examples")
     return result
 
 

@@ -95,8 +95,8 @@ def video_stats_flatten_job(spark: SparkSession, root: str) -> DataFrame:
 def video_engagement_report_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     report = report_from(spark, root)
     if out:
-        quarantined(read_table(spark, root, "video_responses")).write.mode("overwrite").parquet(f"{out}/quarantine")
-        report.write.mode("overwrite").parquet(f"{out}/latest")
+        quarantined(read_table(spark, root, "video_responses")).write.parquet(f"{out}/quarantine")
+        report.write.parquet(f"{out}/latest")
         return spark.read.parquet(f"{out}/latest")
     return report
 

@@ -22,9 +22,10 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, multilin
     return reader.csv(path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header row and no index column."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """CSV with a header row and no index column; an existing ``path`` is an error unless
+    the caller picks another save ``mode``."""
+    df.write.mode(mode).option("header", True).option("escape", '"').csv(path)
 
 
 def read_event_log(spark: SparkSession, path: str, schema: str, columns: Sequence[str] | None = None,

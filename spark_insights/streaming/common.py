@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,16 +32,22 @@ def read_file_stream(spark: SparkSession, source: str, table: str,
     return reader.parquet(source)
 
 
-def batch_writer(table: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function that writes each batch to ``<table>/batch_id=<n>``.
+def attempt_path(folder: str, batch_id: int) -> str:
+    """A new folder for one attempt at writing batch ``batch_id`` below ``folder``.
 
-    Overwriting the batch's own folder makes a replayed batch id (after a crash between
-    the write and the checkpoint commit) replace its earlier output instead of adding
-    to it.
+    Attempt names sort by creation time. A batch replayed after a crash (between its write
+    and the checkpoint commit) gets a new attempt with the same rows; readers keep only
+    the latest complete attempt, so nothing is counted twice and nothing is deleted.
     """
+    stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    return f"{folder.rstrip('/')}/batch_id={batch_id}/attempt={stamp}"
+
+
+def batch_writer(table: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
+    """A ``foreachBatch`` function that writes each batch as a new attempt folder."""
     def write(batch: DataFrame, batch_id: int) -> None:
         out = prepare(batch) if prepare else batch
-        out.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch_id={batch_id}")
+        out.write.parquet(attempt_path(table, batch_id))
     return write
 
 
@@ -62,4 +70,9 @@ def latest_per_key(table: DataFrame, keys: list[str], cols: list[str]) -> DataFr
 
 
 def read_batches(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table)
+    """The written batches, each from its latest complete attempt (unfinished attempts
+    hold only hidden temporary files and contribute no rows)."""
+    written = spark.read.option("basePath", table).parquet(table) \
+        .withColumn("attempt", F.col("attempt").cast("string"))
+    latest = written.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return written.join(latest, ["batch_id", "attempt"], "left_semi").drop("attempt")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from spark_insights.plans.shop.ledger import MONEY, line_amount
 from spark_insights.session import scratch_path
 from spark_insights.sources.tables import read_table
-from spark_insights.streaming.common import read_batches, read_file_stream, run_to_end, table_source
+from spark_insights.streaming.common import attempt_path, read_batches, read_file_stream, run_to_end, table_source
 
 
 def _ledger_writer(ledger: str):
@@ -28,8 +28,8 @@ def _ledger_writer(ledger: str):
             sales = batch.groupBy("sale_id").agg(
                 F.first("customer_id", ignorenulls=True).alias("customer_id"),
                 F.sum(line_amount()).cast(MONEY).alias("amount"))
-            moves.write.mode("overwrite").parquet(f"{ledger}/product_moves/batch_id={batch_id}")
-            sales.write.mode("overwrite").parquet(f"{ledger}/sale_amounts/batch_id={batch_id}")
+            moves.write.parquet(attempt_path(f"{ledger}/product_moves", batch_id))
+            sales.write.parquet(attempt_path(f"{ledger}/sale_amounts", batch_id))
         finally:
             batch.unpersist()
     return write

@@ -17,7 +17,7 @@ from spark_insights.plans.clickstream import features
 from spark_insights.plans.shop import ledger
 from spark_insights.sources.tables import SCHEMAS
 from spark_insights.streaming import clicks, shop
-from spark_insights.streaming.common import batch_writer, run_to_end
+from spark_insights.streaming.common import batch_writer, read_batches, run_to_end
 
 T0 = dt.datetime(2026, 3, 1, 10, 0, 0)
 
@@ -118,11 +118,12 @@ def test_shop_balances_stream_counts_each_line_once(spark, scratch):
     assert by_key[("product", 2)] == 3 - 1 + 1
 
 
-def test_batch_writer_replay_replaces_its_own_output(spark, scratch):
+def test_batch_writer_replay_is_not_counted_twice(spark, scratch):
     table = os.path.join(scratch, "t")
     write = batch_writer(table)
     batch = spark.createDataFrame([(1, 5)], "item_id bigint, n_clicks bigint")
     write(batch, 0)
     write(batch, 0)
     write(batch.withColumn("n_clicks", F.lit(6).cast("bigint")), 1)
-    assert spark.read.parquet(table).count() == 2
+    assert spark.read.parquet(table).count() == 3
+    assert read_batches(spark, table).count() == 2
