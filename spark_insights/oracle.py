@@ -1,8 +1,9 @@
 """Run the library's reference SQL on DuckDB and compare it with a Spark result.
 
-Each job that has an exact SQL statement of its result ships it as a ``.sql`` file next
-to its code. DuckDB runs it over the same Parquet tables, registered as views under
-their table names; this gives an independent second computation for tests.
+Each job that has an exact SQL statement of its result ships it as a constant in the
+``reference_sql`` module beside its code. DuckDB runs it over the same Parquet tables,
+registered as views under their table names; this gives an independent second
+computation for tests.
 """
 
 from __future__ import annotations
