@@ -27,6 +27,16 @@ DEFAULT_CONF = {
 }
 
 
+# Defaults for a cluster only (a local session keeps its own small counts): shuffles
+# start with many partitions, which adaptive execution coalesces to the advisory size
+# and splits where a key is skewed, so a 100 TB shuffle never lands in oversized tasks.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256MB",
+    "spark.sql.files.maxPartitionBytes": "256MB",
+}
+
+
 def build_session(app_name: str = "spark_insights", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with the library's settings."""
@@ -37,6 +47,11 @@ def build_session(app_name: str = "spark_insights", master: str | None = None,
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if not spark.sparkContext.master.startswith("local"):
+        launched = spark.sparkContext.getConf()
+        for key, value in CLUSTER_CONF.items():
+            if key not in (conf or {}) and not launched.contains(key):
+                spark.conf.set(key, value)
     return spark
 
 
