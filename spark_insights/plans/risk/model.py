@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_insights.functions import uniform_hash
@@ -36,8 +36,13 @@ def labelled_frame(valid: DataFrame, seed: int = SEED) -> DataFrame:
     wide = conform_wide(valid).join(
         valid.select("request_id", "payload", label.alias("label")), "request_id")
     draw = uniform_hash(seed, F.md5("payload")) / U_RANGE
-    first = F.row_number().over(Window.partitionBy("payload").orderBy("request_id")) == 1
-    return wide.withColumn("holdout", (draw < HOLDOUT_SHARE).cast("int")).withColumn("first_copy", first)
+    # The first request of each payload, by a partial minimum per payload digest: a payload
+    # resubmitted very often is one counter per task, and its join side is split by
+    # adaptive skew handling instead of sorted whole in one task.
+    firsts = valid.groupBy(F.md5("payload").alias("__digest")).agg(F.min("request_id").alias("__first"))
+    flagged = wide.withColumn("__digest", F.md5("payload")).join(firsts, "__digest", "left")
+    return flagged.withColumn("holdout", (draw < HOLDOUT_SHARE).cast("int")) \
+        .withColumn("first_copy", F.col("request_id") == F.col("__first")).drop("__digest", "__first")
 
 
 def fit_risk_model(frame: DataFrame, seed: int = SEED):
