@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spark_insights.operators import features as feat
 from spark_insights.operators import sampling, stats
+from spark_insights.session import scratch_path
 from spark_insights.sources.tables import read_table
 
 SEED = 42
@@ -132,6 +133,7 @@ def class_density(raw: DataFrame, points: int = 50) -> DataFrame:
 
 def booking_cleaning_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     clean = clean_bookings(read_bookings(spark, root))
+    out = out or scratch_path(spark, "bookings-clean")
     if out:
         clean.write.parquet(out)
         return spark.read.parquet(out)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spark_insights.functions import day_part, recode_category, round_half_even, seconds_between
+from spark_insights.session import scratch_path
 from spark_insights.sources import read_buys, read_clicks
 
 POP_PLACES = 5
@@ -207,8 +208,17 @@ def session_item_features(clicks: DataFrame, buys: DataFrame) -> DataFrame:
 
 # Jobs over the raw tables -------------------------------------------------------------
 
-def session_features_job(spark: SparkSession, root: str) -> DataFrame:
-    return session_features(read_clicks(spark, root), read_buys(spark, root))
+def _written(df: DataFrame, out: str) -> DataFrame:
+    """Write ``df`` as Parquet to ``out`` (which must not exist) and read the table back."""
+    df.write.parquet(out)
+    return df.sparkSession.read.parquet(out)
+
+
+def session_features_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The session feature table, written to ``out`` (default: a new folder under the
+    checkpoint directory) and read back."""
+    return _written(session_features(read_clicks(spark, root), read_buys(spark, root)),
+                    out or scratch_path(spark, "session-features"))
 
 
 def session_timing_job(spark: SparkSession, root: str) -> DataFrame:
@@ -235,5 +245,6 @@ def item_popularity_job(spark: SparkSession, root: str) -> DataFrame:
     return item_popularity(read_clicks(spark, root), read_buys(spark, root))
 
 
-def session_item_features_job(spark: SparkSession, root: str) -> DataFrame:
-    return session_item_features(read_clicks(spark, root), read_buys(spark, root))
+def session_item_features_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _written(session_item_features(read_clicks(spark, root), read_buys(spark, root)),
+                    out or scratch_path(spark, "session-item-features"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from spark_insights.operators.evaluation import forecast_errors
 from spark_insights.operators.sampling import time_split
+from spark_insights.session import scratch_path
 from spark_insights.sources.tables import read_table
 
 TRAIN_SHARE = 0.8
@@ -158,6 +159,7 @@ def _clean(spark: SparkSession, root: str) -> DataFrame:
 
 def price_cleaning_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     clean = _clean(spark, root)
+    out = out or scratch_path(spark, "price-bars")
     if out:
         clean.write.parquet(out)
         return spark.read.parquet(out)
@@ -177,7 +179,7 @@ def naive_forecast_errors_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_forecast_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    return price_forecast(_clean(spark, root), out)
+    return price_forecast(_clean(spark, root), out or scratch_path(spark, "price-forecast"))
 
 
 def window_forecaster_job(spark: SparkSession, root: str) -> DataFrame:

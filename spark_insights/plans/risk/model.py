@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from spark_insights.functions import uniform_hash
 from spark_insights.plans.risk.records import FEATURES, LABELS, conform_wide, validate
-from spark_insights.session import cut_lineage
+from spark_insights.session import cut_lineage, scratch_path
 from spark_insights.sources.tables import read_table
 
 SEED = 42
@@ -141,7 +141,7 @@ def risk_scoring(requests: DataFrame, out: str | None = None, seed: int = SEED):
 
 
 def risk_scoring_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    _, _, scores = risk_scoring(read_table(spark, root, "risk_requests"), out)
+    _, _, scores = risk_scoring(read_table(spark, root, "risk_requests"), out or scratch_path(spark, "risk-model"))
     return scores.select("request_id", "probability", "prediction", "holdout")
 
 

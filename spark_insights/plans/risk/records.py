@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spark_insights.session import cut_lineage
+from spark_insights.session import cut_lineage, scratch_path
 from spark_insights.sources.tables import read_table
 
 # History and finding flags (0/1), in model order, with their defaults.
@@ -112,6 +112,7 @@ def conform_long(valid: DataFrame) -> DataFrame:
 
 def request_validation_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     checked = validate(read_table(spark, root, "risk_requests"))
+    out = out or scratch_path(spark, "risk-requests")
     if out:
         checked.where("status = 'ok'").drop("payload").write.parquet(f"{out}/valid")
         checked.where("status <> 'ok'").select("request_id", "received_at", "payload", "status", "errors") \

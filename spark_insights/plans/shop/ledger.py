@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_insights.operators.relational import sequential_ids
+from spark_insights.session import scratch_path
 from spark_insights.sources.tables import read_table
 
 LOW_STOCK = 15
@@ -131,6 +132,7 @@ def _tables(spark: SparkSession, root: str):
 def stock_after_sales_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     products, lines = _tables(spark, root)
     result = stock_after_sales(products, lines)
+    out = out or scratch_path(spark, "stock")
     if out:
         result.write.parquet(out)
         return spark.read.parquet(out)

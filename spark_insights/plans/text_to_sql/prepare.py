@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from spark_insights.functions import uniform_hash
 from spark_insights.operators import sampling, stats
 from spark_insights.operators.relational import sequential_ids
+from spark_insights.session import scratch_path
 from spark_insights.sources.tables import read_table
 
 SEED = 42
@@ -201,7 +202,7 @@ def sql_dialect_augment_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sql_training_examples_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    return training_examples(_examples(spark, root), out=out)
+    return training_examples(_examples(spark, root), out=out or scratch_path(spark, "sql-training"))
 
 
 def render_schemas_job(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_insights.operators import stats
+from spark_insights.session import scratch_path
 from spark_insights.sources.tables import read_table
 
 RESPONSE_SCHEMA = ("items array<struct<statistics: struct<viewCount: string, likeCount: string, "
@@ -94,6 +95,7 @@ def video_stats_flatten_job(spark: SparkSession, root: str) -> DataFrame:
 
 def video_engagement_report_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     report = report_from(spark, root)
+    out = out or scratch_path(spark, "video-engagement")
     if out:
         quarantined(read_table(spark, root, "video_responses")).write.parquet(f"{out}/quarantine")
         report.write.parquet(f"{out}/latest")
