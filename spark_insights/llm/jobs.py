@@ -17,6 +17,7 @@ from spark_insights.llm.mixing import mix_sources
 from spark_insights.llm.near_duplicates import near_duplicates
 from spark_insights.llm.quality_model import fit_quality, score_quality
 from spark_insights.llm.quality_rules import apply_rules, fit_rules
+from spark_insights.llm.repeated_passages import remove_repeated_passages
 from spark_insights.llm.token_records import index_token_records, write_token_records
 from spark_insights.session import scratch_path
 
@@ -73,3 +74,9 @@ def contamination_job(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_job(spark: SparkSession, root: str) -> DataFrame:
     """Components of documents that share four fifths of their word pairs."""
     return near_duplicates(_table(spark, root, "documents"), words=2)
+
+
+def repeated_passage_job(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 35 words that occur elsewhere."""
+    kept = remove_repeated_passages(_table(spark, root, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spark_insights.llm.graph import components
@@ -109,6 +109,27 @@ def _alike(a: str, b: str) -> F.Column:
     return unequal <= BINS - LEAST_EQUAL_BITS
 
 
+def _across(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of differently labelled documents that can still be similar enough.
+
+    With every set's shingles in one order, rarest first, similar sets must share one of
+    their first few: as many as may be missing from the other set, and one more. Texts
+    that have only a common line or template in common don't, so they never meet.
+    """
+    docs = apart.select("id", "label", "bits_a", "bits_b").distinct()
+    rows = materialise(docs.join(sets, "id").select("id", "label", "bits_a", "bits_b", F.size("shingles").alias("n"),
+                                                    F.explode("shingles").alias("shingle")), "shingles")
+    rarity = rows.groupBy("shingle").agg(F.count("*").alias("found"), F.min("label").alias("low"), F.max("label").alias("high"))
+    place = F.row_number().over(Window.partitionBy("id").orderBy("found", "shingle"))
+    first = rows.join(rarity, "shingle").withColumn("place", place) \
+        .where((F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1) & (F.col("low") < F.col("high")))
+    first = materialise(first.select("shingle", F.struct("id", "label", "n", "bits_a", "bits_b").alias("x")), "rarest")
+    other = first.select("shingle", F.col("x").alias("y"))
+    near_size = (100 * F.col("x.n") >= percent * F.col("y.n")) & (100 * F.col("y.n") >= percent * F.col("x.n"))
+    return first.join(other, (first.shingle == other.shingle) & (F.col("x.label") < F.col("y.label")) & near_size & _alike("x", "y")) \
+        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     words: int = 5, percent: int = 80) -> DataFrame:
     """Components of documents whose shingle sets are at least ``percent`` % similar.
@@ -162,11 +183,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     links = confirmed(with_heads(apart(None), F.col("id")).groupBy("a").agg(F.min("b").alias("b")))
     links = links.unionByName(confirmed(with_heads(apart(links), F.xxhash64("band", "id")).distinct()))
-    rest = materialise(apart(links), "apart")
-    sides = [rest.select("band", F.struct("id", "label", "bits_a", "bits_b").alias(s)) for s in ("x", "y")]
-    across = sides[0].join(sides[1], (sides[0].band == sides[1].band) & (F.col("x.label") < F.col("y.label"))
-                           & _alike("x", "y")).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
-    links = links.unionByName(confirmed(across))
+    links = links.unionByName(confirmed(_across(apart(links), sets, percent)))
 
     same_id = sketches.where("id is not null and n_shingles > 0").join(
         classes.select("set_a", "set_b", "n_shingles", F.col("id").alias("class_id")), ["set_a", "set_b", "n_shingles"])

@@ -27,7 +27,8 @@ from tokenizers import Tokenizer
 from spark_insights.llm.words import NOT_SPACE, Words, slices, span_hashes, text_bytes
 
 _MORE_WHITE_SPACE = "[\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
-_CACHED_PIECES = 1_000_000
+#: Bounds of a Python worker's memory: encoded pieces it keeps, and full results it holds at once.
+_CACHED_PIECES, _PIECES_AT_ONCE = 400_000, 2_000
 
 
 def masked_crc(data: bytes) -> int:
@@ -73,9 +74,11 @@ class Encoder:
         if len(self.known) + len(new) > _CACHED_PIECES:
             self.known, new = {}, range(len(keys))
         raw = data.tobytes()
-        strings = [raw[found.starts[one[i]]:found.ends[one[i]]].decode() for i in new]
-        for i, coded in zip(new, self.tokenizer.encode_batch_fast(strings, add_special_tokens=False), strict=True):
-            self.known[keys[i]] = np.array(coded.ids, kind).tobytes()
+        for at in range(0, len(new), _PIECES_AT_ONCE):
+            some = new[at:at + _PIECES_AT_ONCE]
+            strings = [raw[found.starts[one[i]]:found.ends[one[i]]].decode() for i in some]
+            for i, coded in zip(some, self.tokenizer.encode_batch_fast(strings, add_special_tokens=False), strict=True):
+                self.known[keys[i]] = np.array(coded.ids, kind).tobytes()
         parts = [self.known[key] for key in keys]
         pool, size = np.frombuffer(b"".join(parts), kind), np.array([len(p) for p in parts], np.int64) // self.width
         start, length = (np.cumsum(size) - size)[which], size[which]
