@@ -18,6 +18,8 @@ from spark_insights.llm.near_duplicates import near_duplicates
 from spark_insights.llm.quality_model import fit_quality, score_quality
 from spark_insights.llm.quality_rules import apply_rules, fit_rules
 from spark_insights.llm.repeated_passages import remove_repeated_passages
+from spark_insights.llm.repeated_substrings import remove_repeated_substrings
+from spark_insights.llm.surrogates import replace_personal_data
 from spark_insights.llm.token_records import index_token_records, write_token_records
 from spark_insights.session import scratch_path
 
@@ -80,3 +82,15 @@ def repeated_passage_job(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without passages of 35 words that occur elsewhere."""
     kept = remove_repeated_passages(_table(spark, root, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def surrogate_job(spark: SparkSession, root: str, key: bytes | None = None) -> DataFrame:
+    """Every document with surrogates for its personal data, under ``key`` or ``SURROGATE_KEY``."""
+    key = key or os.environ.get("SURROGATE_KEY", "documents").encode()
+    return replace_personal_data(_table(spark, root, "documents").select("doc_id", "text"), key)
+
+
+def repeated_substring_job(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that start earlier."""
+    kept = remove_repeated_substrings(_table(spark, root, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spark_insights.llm.storage import materialise
+from spark_insights.llm.storage import discard, materialise
 from spark_insights.llm.words import Words, find_words, mix, slices, span_hashes, text_bytes
 
 
@@ -70,11 +70,11 @@ def _anchors(length: int):
                 at = np.flatnonzero((_slide(smallest[::-1], span, np.maximum)[::-1] == low) & (low > 0))
                 text = words.text_index()[at]
                 before = at - (half - short)
-                ahead = np.where(left[at] >= half, middle[at], 0)
-                behind = np.where(before >= words.first[text], middle[np.maximum(before, 0)], 0)
+                ahead = np.where(left[at] >= half, middle[at], np.uint64(0))
+                behind = np.where(before >= words.first[text], middle[np.maximum(before, 0)], np.uint64(0))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("key").take(pa.array(text)), pa.array((at - words.first[text]).astype(np.int32)),
-                     *(pa.array(c.view(np.int64)) for c in (low[at], ahead.astype(np.uint64), behind.astype(np.uint64)))],
+                     pa.array(low[at].view(np.int64)), *(pa.array((c >> np.uint64(32)).astype(np.uint32).view(np.int32)) for c in (ahead, behind))],
                     ["key", "at", "short", "ahead", "behind"])
     return run
 
@@ -100,10 +100,10 @@ def _full_windows(length: int):
     return run
 
 
-def _repeated(rows: DataFrame, code: str) -> DataFrame:
-    """Rows whose ``code`` other rows share; 0 stands for no window."""
-    many = rows.where(F.col(code) != 0).groupBy(code).agg(F.count("*").alias("n")).where("n > 1").select(code)
-    return rows.join(many, code)
+def _repeated(rows: DataFrame, *codes: str) -> DataFrame:
+    """Rows whose ``codes`` other rows share; 0 stands for no window."""
+    rows = rows.where(F.col(codes[-1]) != 0)
+    return rows.join(rows.groupBy(*codes).agg(F.count("*").alias("_n")).where("_n > 1").drop("_n"), [*codes])
 
 
 def join_words(data: np.ndarray, words: Words, kept: np.ndarray) -> pa.Array:
@@ -155,13 +155,16 @@ def remove_repeated_passages(docs: DataFrame, length: int = 35) -> DataFrame:
     docs = docs.drop("n_words", "n_removed", "key", "found")
     keyed = docs.withColumn("key", F.xxhash64("doc_id", "text"))
     texts = keyed.select("key", "text")
-    anchors = materialise(texts.mapInArrow(_anchors(length), "key long, at int, short long, ahead long, behind long"), "anchors")
-    again = materialise(_repeated(anchors, "short").drop("short"), "repeated")
-    longer = _repeated(again.drop("behind"), "ahead").select("key", "at") \
-        .unionByName(_repeated(again.drop("ahead"), "behind").select("key", "at"))
+    anchors = materialise(texts.mapInArrow(_anchors(length), "key long, at int, short long, ahead int, behind int"), "anchors")
+    again = materialise(_repeated(anchors, "short"), "repeated")
+    discard(anchors)
+    longer = _repeated(again.drop("behind"), "short", "ahead").select("key", "at") \
+        .unionByName(_repeated(again.drop("ahead"), "short", "behind").select("key", "at"))
     places = longer.groupBy("key").agg(F.collect_set("at").alias("anchors"))
     full = materialise(texts.join(places, "key").mapInArrow(_full_windows(length), "key long, at int, full long"), "windows")
+    discard(again)
     found = materialise(_repeated(full, "full").groupBy("key").agg(F.collect_set("at").alias("found")), "found")
+    discard(full)
     others = [c for c in docs.columns if c != "text"]
     schema = T.StructType(docs.select(*others).schema.fields).add("text", "string").add("n_words", "long").add("n_removed", "long")
     return keyed.join(found, "key", "left").drop("key").mapInArrow(_remove(length, others), schema).select(*docs.columns, "n_words", "n_removed")

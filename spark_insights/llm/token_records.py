@@ -12,6 +12,7 @@ one copy on any file system. File names ascend with the document ids.
 
 from __future__ import annotations
 
+import itertools
 import json
 import struct
 import zlib
@@ -24,11 +25,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from spark_insights.llm.words import NOT_SPACE, Words, slices, span_hashes, text_bytes
+from spark_insights.llm.words import NOT_SPACE, Words, byte_set, slices, span_hashes, text_bytes
 
 _MORE_WHITE_SPACE = "[\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_LETTERS = byte_set(range(0x41, 0x5B), range(0x61, 0x7B))
+_MARKS = byte_set(range(0x21, 0x30), range(0x3A, 0x41), range(0x5B, 0x61), range(0x7B, 0x7F))
 #: Bounds of a Python worker's memory: encoded pieces it keeps, and full results it holds at once.
-_CACHED_PIECES, _PIECES_AT_ONCE = 400_000, 2_000
+_CACHED_PIECES, _PIECES_AT_ONCE = 400_000, 5_000
 
 
 def masked_crc(data: bytes) -> int:
@@ -39,8 +42,8 @@ def masked_crc(data: bytes) -> int:
 class Encoder:
     """Encodes whole texts, each distinct piece of them once.
 
-    A byte-level tokenizer never joins a character to white space after it, so a text may
-    be cut before each run of white space and gives the same ids. Texts with white space
+    A byte-level tokenizer never joins a character to white space after it, nor a letter to
+    a mark after it, so a text may be cut there and gives the same ids. Texts with white space
     beyond ASCII, and all texts if the tokenizer is of another kind, are encoded uncut.
     """
 
@@ -52,11 +55,12 @@ class Encoder:
         self.cuts = split.get("type") == "ByteLevel" and not split["add_prefix_space"] and split["use_regex"] \
             and not settings["normalizer"]
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self.new_line = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
         self.known: dict[int, bytes] = {}
 
     def pieces(self, texts: pa.Array, data: np.ndarray, offsets: np.ndarray) -> Words:
         starts = ~NOT_SPACE[data]
-        starts[1:] &= NOT_SPACE[data[:-1]]
+        starts[1:] = starts[1:] & NOT_SPACE[data[:-1]] | _MARKS[data[1:]] & _LETTERS[data[:-1]]
         uncut = pc.fill_null(pc.match_substring_regex(texts, _MORE_WHITE_SPACE), False).to_numpy(zero_copy_only=False) | (not self.cuts)
         for t in np.flatnonzero(uncut):
             starts[offsets[t]:offsets[t + 1]] = False
@@ -64,6 +68,23 @@ class Encoder:
         at = np.flatnonzero(starts)
         return Words(at, np.append(at[1:], len(data))[:len(at)], np.searchsorted(at, offsets))
 
+    def encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
+        """Ids of each piece. Words after one space are encoded as lines of one text, which is far quicker."""
+        kind = f"<u{self.width}"
+        lined = [self.cuts and p[0] == " " and p[1:].isalpha() for p in pieces]
+        together = self.tokenizer.encode_batch_fast(
+            ["\n".join(itertools.compress(pieces, lined)), *(p for p, line in zip(pieces, lined, strict=True) if not line)], add_special_tokens=False)
+        ids = np.array(together[0].ids, kind)
+        ends = np.append(np.flatnonzero(ids == self.new_line), len(ids)).tolist()
+        raw, alone, line, at = ids.tobytes(), 0, 0, 0
+        for in_line in lined:
+            if in_line:
+                yield raw[at * self.width:ends[line] * self.width]
+                at, line = ends[line] + 1, line + 1
+            else:
+                alone += 1
+                yield np.array(together[alone].ids, kind).tobytes()
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All token ids and the offset of each text's first; null and empty texts have none."""
         data, offsets = text_bytes(texts)
@@ -72,13 +93,12 @@ class Encoder:
         keys, kind = codes.tolist(), f"<u{self.width}"
         new = [i for i, key in enumerate(keys) if key not in self.known]
         if len(self.known) + len(new) > _CACHED_PIECES:
-            self.known, new = {}, range(len(keys))
-        raw = data.tobytes()
+            self.known, new = {}, list(range(len(keys)))
+        raw, starts, ends = data.tobytes(), found.starts[one[new]].tolist(), found.ends[one[new]].tolist()
         for at in range(0, len(new), _PIECES_AT_ONCE):
-            some = new[at:at + _PIECES_AT_ONCE]
-            strings = [raw[found.starts[one[i]]:found.ends[one[i]]].decode() for i in some]
-            for i, coded in zip(some, self.tokenizer.encode_batch_fast(strings, add_special_tokens=False), strict=True):
-                self.known[keys[i]] = np.array(coded.ids, kind).tobytes()
+            here = slice(at, at + _PIECES_AT_ONCE)
+            pieces = [raw[a:b].decode() for a, b in zip(starts[here], ends[here], strict=True)]
+            self.known.update(zip((keys[i] for i in new[here]), self.encode_pieces(pieces), strict=True))
         parts = [self.known[key] for key in keys]
         pool, size = np.frombuffer(b"".join(parts), kind), np.array([len(p) for p in parts], np.int64) // self.width
         start, length = (np.cumsum(size) - size)[which], size[which]
@@ -95,7 +115,7 @@ def _records(tokenizer_file: str, end_id: int | None):
         _encoders[tokenizer_file] = encoder
         end = b"" if end_id is None else end_id.to_bytes(encoder.width, "little")
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", 1 << 20):
                 ids, first = encoder.encode(part.column("text"))
                 records = []
                 for t, doc_id in enumerate(part.column("doc_id").to_pylist()):

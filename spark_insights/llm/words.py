@@ -119,3 +119,12 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
         out[i:j] = (sums[ends[i:j] - a] - sums[s]) * inverse[s]
         i = j
     return mix(out ^ (ends - starts).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
+
+
+def byte_windows(data: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of all ``width``-byte windows of ``data``, one per start."""
+    if len(data) < width:
+        return np.zeros(0, np.uint64)
+    power, inverse = _powers(max(17, len(data).bit_length()))
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(_byte_codes(False)[data] * power[:len(data)])])
+    return mix((sums[width:] - sums[:-width]) * inverse[:len(data) - width + 1])
