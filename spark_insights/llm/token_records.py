@@ -12,7 +12,6 @@ one copy on any file system. File names ascend with the document ids.
 
 from __future__ import annotations
 
-import itertools
 import json
 import struct
 import zlib
@@ -25,13 +24,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from spark_insights.llm.storage import materialise
 from spark_insights.llm.words import NOT_SPACE, Words, byte_set, slices, span_hashes, text_bytes
 
 _MORE_WHITE_SPACE = "[\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 _LETTERS = byte_set(range(0x41, 0x5B), range(0x61, 0x7B))
 _MARKS = byte_set(range(0x21, 0x30), range(0x3A, 0x41), range(0x5B, 0x61), range(0x7B, 0x7F))
-#: Bounds of a Python worker's memory: encoded pieces it keeps, and full results it holds at once.
-_CACHED_PIECES, _PIECES_AT_ONCE = 400_000, 5_000
+#: Bounds of a Python worker's memory: encoded pieces it keeps, and pieces it encodes at once.
+_KNOWN_PIECES, _PIECES_AT_ONCE = 1_500_000, 5_000
 
 
 def masked_crc(data: bytes) -> int:
@@ -56,9 +56,9 @@ class Encoder:
             and not settings["normalizer"]
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.new_line = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
-        self.known: dict[int, bytes] = {}
+        self.forget()
 
-    def pieces(self, texts: pa.Array, data: np.ndarray, offsets: np.ndarray) -> Words:
+    def pieces(self, texts: pa.Array, data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray]:
         starts = ~NOT_SPACE[data]
         starts[1:] = starts[1:] & NOT_SPACE[data[:-1]] | _MARKS[data[1:]] & _LETTERS[data[:-1]]
         uncut = pc.fill_null(pc.match_substring_regex(texts, _MORE_WHITE_SPACE), False).to_numpy(zero_copy_only=False) | (not self.cuts)
@@ -66,44 +66,63 @@ class Encoder:
             starts[offsets[t]:offsets[t + 1]] = False
         starts[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
         at = np.flatnonzero(starts)
-        return Words(at, np.append(at[1:], len(data))[:len(at)], np.searchsorted(at, offsets))
-
-    def encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
-        """Ids of each piece. Words after one space are encoded as lines of one text, which is far quicker."""
-        kind = f"<u{self.width}"
-        lined = [self.cuts and p[0] == " " and p[1:].isalpha() for p in pieces]
-        together = self.tokenizer.encode_batch_fast(
-            ["\n".join(itertools.compress(pieces, lined)), *(p for p, line in zip(pieces, lined, strict=True) if not line)], add_special_tokens=False)
-        ids = np.array(together[0].ids, kind)
-        ends = np.append(np.flatnonzero(ids == self.new_line), len(ids)).tolist()
-        raw, alone, line, at = ids.tobytes(), 0, 0, 0
-        for in_line in lined:
-            if in_line:
-                yield raw[at * self.width:ends[line] * self.width]
-                at, line = ends[line] + 1, line + 1
-            else:
-                alone += 1
-                yield np.array(together[alone].ids, kind).tobytes()
+        return Words(at, np.append(at[1:], len(data))[:len(at)], np.searchsorted(at, offsets)), uncut
+
+    def encode_pieces(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lined: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces, ``lined`` ones first, and the number of each.
+
+        Lined pieces are words after one space. As lines of one text they keep their ids,
+        and one call encodes thousands.
+        """
+        kind, parts, sizes = f"<u{self.width}", [], []
+        for at in range(0, int(lined.sum()), _PIECES_AT_ONCE):
+            first, last = (x[lined][at:at + _PIECES_AT_ONCE] for x in (starts, ends))
+            size = last - first + 1
+            after = np.cumsum(size)
+            take = np.repeat(first - after + size, size) + np.arange(after[-1])
+            take[after - 1] = 0
+            text = data[take]
+            text[after - 1] = 0x0A
+            ids = np.array(self.tokenizer.encode_batch_fast([text.tobytes().decode()], add_special_tokens=False)[0].ids, kind)
+            line_ends = ids == self.new_line
+            sizes.append(np.diff(np.flatnonzero(line_ends), prepend=-1) - 1)
+            parts.append(ids[~line_ends])
+        others = [data[a:b].tobytes().decode() for a, b in zip(starts[~lined], ends[~lined], strict=True)]
+        for coded in self.tokenizer.encode_batch_fast(others, add_special_tokens=False):
+            parts.append(np.array(coded.ids, kind))
+            sizes.append([len(parts[-1])])
+        return np.concatenate([np.zeros(0, kind), *parts]), np.concatenate([np.zeros(0, np.int64), *sizes]).astype(np.int64)
+
+    def learn(self, codes: np.ndarray, pool: np.ndarray, sizes: np.ndarray) -> None:
+        """Add encoded pieces to the known ones, which stay sorted by hash."""
+        at = len(self.pool) + np.cumsum(sizes) - sizes
+        codes, at, sizes = (np.concatenate(x) for x in ((self.codes, codes), (self.at, at), (self.sizes, sizes)))
+        order = np.argsort(codes, kind="stable")
+        self.codes, self.at, self.sizes, self.pool = codes[order], at[order], sizes[order], np.concatenate([self.pool, pool])
+
+    def forget(self) -> None:
+        self.codes, self.at, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.pool = np.zeros(0, f"<u{self.width}")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All token ids and the offset of each text's first; null and empty texts have none."""
         data, offsets = text_bytes(texts)
-        found = self.pieces(texts, data, offsets)
+        found, uncut = self.pieces(texts, data, offsets)
         codes, one, which = np.unique(span_hashes(data, found.starts, found.ends), return_index=True, return_inverse=True)
-        keys, kind = codes.tolist(), f"<u{self.width}"
-        new = [i for i, key in enumerate(keys) if key not in self.known]
-        if len(self.known) + len(new) > _CACHED_PIECES:
-            self.known, new = {}, list(range(len(keys)))
-        raw, starts, ends = data.tobytes(), found.starts[one[new]].tolist(), found.ends[one[new]].tolist()
-        for at in range(0, len(new), _PIECES_AT_ONCE):
-            here = slice(at, at + _PIECES_AT_ONCE)
-            pieces = [raw[a:b].decode() for a, b in zip(starts[here], ends[here], strict=True)]
-            self.known.update(zip((keys[i] for i in new[here]), self.encode_pieces(pieces), strict=True))
-        parts = [self.known[key] for key in keys]
-        pool, size = np.frombuffer(b"".join(parts), kind), np.array([len(p) for p in parts], np.int64) // self.width
-        start, length = (np.cumsum(size) - size)[which], size[which]
+        if len(self.codes) > _KNOWN_PIECES:
+            self.forget()
+        place = np.searchsorted(self.codes, codes)
+        new = np.append(self.codes, np.uint64(0))[place] != codes
+        new |= place == len(self.codes)
+        if new.any():
+            starts, ends = found.starts[one[new]], found.ends[one[new]]
+            second = data[np.minimum(starts + 1, len(data) - 1)]
+            lined = (data[starts] == 0x20) & (ends - starts > 1) & NOT_SPACE[second] & ~uncut[np.searchsorted(offsets, starts, "right") - 1]
+            self.learn(np.concatenate([codes[new][lined], codes[new][~lined]]), *self.encode_pieces(data, starts, ends, lined))
+            place = np.searchsorted(self.codes, codes)
+        start, length = self.at[place][which], self.sizes[place][which]
         total = np.concatenate([[0], np.cumsum(length)])
-        return pool[np.repeat(start - total[:-1], length) + np.arange(total[-1])], total[found.first]
+        return self.pool[np.repeat(start - total[:-1], length) + np.arange(total[-1])], total[found.first]
 
 
 _encoders: dict[str, Encoder] = {}
@@ -115,7 +134,7 @@ def _records(tokenizer_file: str, end_id: int | None):
         _encoders[tokenizer_file] = encoder
         end = b"" if end_id is None else end_id.to_bytes(encoder.width, "little")
         for batch in batches:
-            for part in slices(batch, "text", 1 << 20):
+            for part in slices(batch, "text", 2 << 20):
                 ids, first = encoder.encode(part.column("text"))
                 records = []
                 for t, doc_id in enumerate(part.column("doc_id").to_pylist()):
@@ -170,8 +189,8 @@ def index_token_records(spark: SparkSession, path: str) -> DataFrame:
     of all records before it), ``n_tokens`` and ``ids_crc32`` (of the ids as unsigned 32-bit
     numbers). Save it beside the records for reads in any order.
     """
-    rows = _files(spark, path).mapInArrow(
-        _read, "file string, doc_id long, offset long, length long, before long, n_tokens long, ids_crc32 long")
+    rows = materialise(_files(spark, path).mapInArrow(
+        _read, "file string, doc_id long, offset long, length long, before long, n_tokens long, ids_crc32 long"), "token-index")
     earlier = F.sum("n").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1))
     starts = rows.groupBy("file").agg(F.sum("n_tokens").alias("n")).select("file", F.coalesce(earlier, F.lit(0)).alias("file_start"))
     return rows.join(starts, "file").select("file", "doc_id", "offset", "length", (F.col("file_start") + F.col("before")).alias("start"),
