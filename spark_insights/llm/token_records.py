@@ -31,7 +31,7 @@ _MORE_WHITE_SPACE = "[\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3
 _LETTERS = byte_set(range(0x41, 0x5B), range(0x61, 0x7B))
 _MARKS = byte_set(range(0x21, 0x30), range(0x3A, 0x41), range(0x5B, 0x61), range(0x7B, 0x7F))
 #: Bounds of a Python worker's memory: encoded pieces it keeps, and pieces it encodes at once.
-_KNOWN_PIECES, _PIECES_AT_ONCE = 1_500_000, 5_000
+_KNOWN_PIECES, _PIECES_AT_ONCE = 750_000, 5_000
 
 
 def masked_crc(data: bytes) -> int:
@@ -134,7 +134,7 @@ def _records(tokenizer_file: str, end_id: int | None):
         _encoders[tokenizer_file] = encoder
         end = b"" if end_id is None else end_id.to_bytes(encoder.width, "little")
         for batch in batches:
-            for part in slices(batch, "text", 2 << 20):
+            for part in slices(batch, "text", 1 << 20):
                 ids, first = encoder.encode(part.column("text"))
                 records = []
                 for t, doc_id in enumerate(part.column("doc_id").to_pylist()):
