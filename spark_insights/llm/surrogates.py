@@ -54,6 +54,8 @@ def _luhn(digits: str) -> int:
 def surrogate(name: str, key: bytes, attempt: int = 0) -> str:
     """A stand-in for an ``entity``: letters for letters of its script, digits for digits."""
     kind, value = name.split(":", 1)
+    if kind in ("man", "woman", "email"):  # short ones run out, so later attempts get longer
+        value = value[:1] * (attempt // 2) + value
     seed = b"".join(hashlib.blake2b(f"{name}|{attempt}|{i}".encode(), key=key).digest() for i in range(len(value) // 64 + 1))
     if kind == "ip":
         return ".".join(str(1 + b % 254) for b in seed[:4])
