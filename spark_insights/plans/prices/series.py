@@ -77,7 +77,8 @@ FORECAST_SCHEMA = "ticker string, trade_date date, actual double, forecast doubl
 
 def _ar_forecast(pdf: pd.DataFrame) -> pd.DataFrame:
     """Least-squares AR(p) with intercept on first differences of the training closes, then a
-    recursive forecast over the test dates. Falls back to the last close with too little data.
+    recursive forecast over the test dates. Without a single equation, too few closes to
+    fit anything, the last close stays.
 
     Takes only the group's frame: ``applyInPandas`` passes the grouping key as well to a
     function of two parameters.
@@ -91,7 +92,7 @@ def _ar_forecast(pdf: pd.DataFrame) -> pd.DataFrame:
     diffs = np.diff(train)
     history = list(diffs)
     coef = None
-    if len(diffs) > p + 1:
+    if len(diffs) > p:
         X = np.column_stack([np.ones(len(diffs) - p)] + [diffs[p - k - 1:len(diffs) - k - 1] for k in range(p)])
         y = diffs[p:]
         coef, *_ = np.linalg.lstsq(X, y, rcond=None)
@@ -133,21 +134,23 @@ def price_forecast(clean: DataFrame, out: str | None = None) -> DataFrame:
 
 def window_forecaster(clean: DataFrame) -> DataFrame:
     """One linear regressor over all tickers from ten scaled lagged closes; test errors in
-    price units per ticker."""
+    price units per ticker. A ticker whose training closes are all equal is forecast to stay."""
     split = with_split(clean)
     ranges = train_ranges(split)
     ex = sliding_examples(clean).join(split.select("ticker", "trade_date", "split"), ["ticker", "trade_date"]) \
         .join(ranges, "ticker", "left")
-    scaled_inputs = F.transform("inputs", lambda v: (v - F.col("lo")) / (F.col("hi") - F.col("lo")))
-    ex = ex.where(F.col("hi") != F.col("lo")).select(
+    flat = F.col("hi") == F.col("lo")
+    span = F.when(flat, 1.0).otherwise(F.col("hi") - F.col("lo"))
+    scaled_inputs = F.transform("inputs", lambda v: (v - F.col("lo")) / span)
+    ex = ex.select(
         "ticker", "trade_date", "split", "target", "lo", "hi",
         *[scaled_inputs[i].alias(f"lag{WINDOW - i}") for i in range(WINDOW)],
-        min_max_scaled(F.col("target")).alias("label"))
+        ((F.col("target") - F.col("lo")) / span).alias("label"))
     lags = [f"lag{k}" for k in range(WINDOW, 0, -1)]
     data = VectorAssembler(inputCols=lags, outputCol="features").transform(ex)
-    model = LinearRegression(featuresCol="features", labelCol="label").fit(data.where("split = 'train'"))
+    model = LinearRegression(featuresCol="features", labelCol="label").fit(data.where((F.col("split") == "train") & ~flat))
     pred = model.transform(data.where("split = 'test'")).withColumn(
-        "forecast", F.col("prediction") * (F.col("hi") - F.col("lo")) + F.col("lo"))
+        "forecast", F.when(flat, F.col("lo")).otherwise(F.col("prediction") * span + F.col("lo")))
     return forecast_errors(pred, "target", "forecast", ["ticker"]).withColumnRenamed("n", "n_test")
 
 

@@ -41,7 +41,7 @@ def labelled_frame(valid: DataFrame, seed: int = SEED) -> DataFrame:
     # adaptive skew handling instead of sorted whole in one task.
     firsts = valid.groupBy(F.md5("payload").alias("__digest")).agg(F.min("request_id").alias("__first"))
     flagged = wide.withColumn("__digest", F.md5("payload")).join(firsts, "__digest", "left")
-    return flagged.withColumn("holdout", (draw < HOLDOUT_SHARE).cast("int")) \
+    return flagged.withColumn("holdout", (F.col("label").isNotNull() & (draw < HOLDOUT_SHARE)).cast("int")) \
         .withColumn("first_copy", F.col("request_id") == F.col("__first")).drop("__digest", "__first")
 
 

@@ -42,6 +42,9 @@ NUMERIC_FIELDS = [(f, True, 1 if f in FLAGS_DEFAULT_ONE else 0, "int") for f in
 TEXT_FIELDS = [("Sex", SEX_DEFAULT), ("Cath", None)]
 
 
+NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
 def validate(requests: DataFrame) -> DataFrame:
     """Typed fields with defaults, ``status``, sorted ``errors`` and ``n_defaulted`` per request.
 
@@ -58,14 +61,14 @@ def validate(requests: DataFrame) -> DataFrame:
         *[F.try_variant_get("__v", f"$.{f}", "string").alias(f"t_{f}") for f in fields],
         *[F.schema_of_variant(F.try_variant_get("__v", f"$.{f}", "variant")).alias(f"k_{f}") for f in fields])
     coerced = extracted.select(
-        "*", *[F.when(F.col(f"k_{f}") != "BOOLEAN", F.expr(f"try_cast(trim(t_{f}) AS DOUBLE)")).alias(f"n_{f}")
+        "*", *[F.when((F.col(f"k_{f}") != "BOOLEAN") & F.trim(f"t_{f}").rlike(NUMBER), F.expr(f"try_cast(trim(t_{f}) AS DOUBLE)")).alias(f"n_{f}")
                for f, *_ in NUMERIC_FIELDS])
     typed, errors, defaulted = [], [], []
     for f, whole, default, cast in NUMERIC_FIELDS:
         num, absent = F.col(f"n_{f}"), F.col(f"t_{f}").isNull()
         ok = num.isNotNull() & ~F.isnan(num) & (F.abs(num) != F.lit(float("inf")))
         if whole:
-            ok = ok & (num == F.floor(num))
+            ok = ok & num.between(-2**31, 2**31 - 1) & (num == F.rint(num))
         typed.append(F.when(absent, F.lit(default)).when(ok, num).cast(cast).alias(f))
         errors.append(F.when(~absent & ~ok, F.lit(f)))
         defaulted.append(absent.cast("int"))

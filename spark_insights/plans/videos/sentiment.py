@@ -23,45 +23,26 @@ from spark_insights.operators.relational import top_k, top_n_per_group
 from spark_insights.plans.videos.engagement import report_from
 from spark_insights.sources.tables import read_table
 
-MAX_LITERAL_TERMS = 50_000
 POSITIVE, NEGATIVE = 0.05, -0.05
 
 
-def _valences_by_map(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
-    terms = lexicon.select("term", "valence").limit(MAX_LITERAL_TERMS + 1).collect()
-    lookup = F.map_from_arrays(F.array(*[F.lit(r["term"]) for r in terms]),
-                               F.array(*[F.lit(float(r["valence"])) for r in terms]))
+def _valences(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Matched terms and their summed valence per distinct comment text; a negation before a term turns it."""
     negations = F.array(*[F.lit(w) for w in NEGATIONS])
-    toks = punctuation_stripped_tokens(F.col("text"))
-    scored = comments.withColumn("__t", toks).withColumn(
-        "__v", F.transform("__t", lambda t, i: F.try_element_at(lookup, t) * F.when(
-            (i > 0) & F.array_contains(negations, F.try_element_at(F.col("__t"), i)),
-            F.lit(NEGATION_FACTOR)).otherwise(F.lit(1.0))))
-    hits = F.filter("__v", lambda v: v.isNotNull())
-    return scored.select("comment_id", "video_id", "text",
-                         F.coalesce(F.size(hits), F.lit(0)).alias("n_terms"),
-                         F.aggregate(hits, F.lit(0.0), lambda acc, v: acc + v).alias("s"))
-
-
-def _valences_by_join(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
-    toks = comments.select("comment_id", F.posexplode(punctuation_stripped_tokens(F.col("text")))
-                           .alias("pos", "token"))
-    prev = toks.select("comment_id", (F.col("pos") + 1).alias("pos"), F.col("token").alias("prev"))
-    hits = toks.join(lexicon.select(F.col("term").alias("token"), "valence"), "token") \
-        .join(prev, ["comment_id", "pos"], "left") \
-        .withColumn("v", F.col("valence") * F.when(F.col("prev").isin(*NEGATIONS), NEGATION_FACTOR).otherwise(1.0))
-    sums = hits.groupBy("comment_id").agg(F.count(F.lit(1)).alias("n_terms"), F.sum("v").alias("s"))
-    return comments.join(sums, "comment_id", "left").select(
-        "comment_id", "video_id", "text", F.coalesce("n_terms", F.lit(0)).alias("n_terms"),
-        F.coalesce("s", F.lit(0.0)).alias("s"))
+    tokens = comments.select("comment_id", "text").distinct().withColumn("tokens", punctuation_stripped_tokens(F.col("text")))
+    weighted = F.transform("tokens", lambda t, i: F.struct(t.alias("term"), F.when(
+        (i > 0) & F.array_contains(negations, F.try_element_at("tokens", i)), F.lit(NEGATION_FACTOR)).otherwise(1.0).alias("weight")))
+    terms = tokens.select("comment_id", "text", F.explode(weighted).alias("t")).select("comment_id", "text", "t.*")
+    sums = terms.join(lexicon.select("term", "valence"), "term").groupBy("comment_id", "text") \
+        .agg(F.count("*").alias("n_terms"), F.sum(F.col("valence") * F.col("weight")).alias("s"))
+    return comments.select("comment_id", "video_id", "text").join(sums, ["comment_id", "text"], "left") \
+        .fillna({"n_terms": 0, "s": 0.0})
 
 
 def comment_sentiment(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per comment: matched terms, summed valence (negated terms times -0.74) and the
     normalised score ``s / sqrt(s^2 + 15)``; null text gives null s and score."""
-    n_terms = lexicon.select(F.count(F.lit(1))).first()[0]
-    scorer = _valences_by_map if n_terms <= MAX_LITERAL_TERMS else _valences_by_join
-    v = scorer(comments, lexicon)
+    v = _valences(comments, lexicon)
     s = F.when(F.col("text").isNotNull(), F.col("s"))
     return v.select("comment_id", "video_id",
                     F.when(F.col("text").isNotNull(), F.col("n_terms")).otherwise(F.lit(0)).cast("int")
