@@ -29,6 +29,8 @@ BINS, BANDS = 128, 32
 #: Sketches keep one bit per bin; unrelated bits agree half the time. Sets at 0.8 agree in
 #: 115 bits on average, with a deviation of 3.4, so fewer than this many rule a link out.
 LEAST_EQUAL_BITS = 92
+#: Numbers of 64 parities each that go with a shingle set.
+PARITIES = 8
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -71,6 +73,19 @@ def sketch(shingles: np.ndarray, first: np.ndarray, bins: int = BINS) -> np.ndar
     return out.reshape(-1, bins)
 
 
+def parities(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Per text, whether each of ``64 * PARITIES`` hash buckets holds an odd number of shingles.
+
+    A bucket whose parity differs between two texts holds at least one shingle that only
+    one of them has, so the number of such buckets never exceeds that of these shingles.
+    """
+    size = 64 * PARITIES
+    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    bucket = (mix(shingles + np.uint64(0x3D)) % np.uint64(size)).astype(np.int64)
+    odd = np.bincount(text * size + bucket, minlength=(len(first) - 1) * size) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _sketches(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,8 +114,9 @@ def _sets(words: int):
             for part in slices(batch, "text"):
                 shingles, first = shingle_sets(part.column("text"), words)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.ListArray.from_arrays(pa.array(first, pa.int32()), shingles.view(np.int64))],
-                    ["id", "shingles"])
+                    [part.column("id"), pa.ListArray.from_arrays(pa.array(first, pa.int32()), shingles.view(np.int64)),
+                     pa.FixedSizeListArray.from_arrays(parities(shingles, first), PARITIES).cast(pa.list_(pa.int64()))],
+                    ["id", "shingles", "parities"])
     return run
 
 
@@ -114,19 +130,22 @@ def _across(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     With every set's shingles in one order, rarest first, similar sets must share one of
     their first few: as many as may be missing from the other set, and one more. Texts
-    that have only a common line or template in common don't, so they never meet.
+    that have only a common line or template in common don't, so they never meet. Of those
+    that meet, pairs whose parities prove too many unshared shingles go at once.
     """
     docs = apart.select("id", "label", "bits_a", "bits_b").distinct()
-    rows = materialise(docs.join(sets, "id").select("id", "label", "bits_a", "bits_b", F.size("shingles").alias("n"),
-                                                    F.explode("shingles").alias("shingle")), "shingles")
+    rows = materialise(docs.join(sets, "id").select("id", "label", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")), "shingles")
     rarity = rows.groupBy("shingle").agg(F.count("*").alias("found"), F.min("label").alias("low"), F.max("label").alias("high"))
     place = F.row_number().over(Window.partitionBy("id").orderBy("found", "shingle"))
     first = rows.join(rarity, "shingle").withColumn("place", place) \
-        .where((F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1) & (F.col("low") < F.col("high")))
-    first = materialise(first.select("shingle", F.struct("id", "label", "n", "bits_a", "bits_b").alias("x")), "rarest")
+        .where((F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1) & (F.col("low") < F.col("high"))) \
+        .select("id", "n", "shingle").join(docs, "id").join(sets.select("id", "parities"), "id")
+    first = materialise(first.select("shingle", F.struct("id", "label", "n", "bits_a", "bits_b", "parities").alias("x")), "rarest")
     other = first.select("shingle", F.col("x").alias("y"))
     near_size = (100 * F.col("x.n") >= percent * F.col("y.n")) & (100 * F.col("y.n") >= percent * F.col("x.n"))
-    return first.join(other, (first.shingle == other.shingle) & (F.col("x.label") < F.col("y.label")) & near_size & _alike("x", "y")) \
+    unshared = sum(F.bit_count(F.col("x.parities")[i].bitwiseXOR(F.col("y.parities")[i])) for i in range(PARITIES))
+    few_unshared = (100 + percent) * unshared <= (100 - percent) * (F.col("x.n") + F.col("y.n"))
+    return first.join(other, (first.shingle == other.shingle) & (F.col("x.label") < F.col("y.label")) & near_size & _alike("x", "y") & few_unshared) \
         .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
 
 
@@ -155,9 +174,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .where("low < high").select("band")
     members = materialise(banded.join(shared, "band"), "banded")
     sets = materialise(
-        docs.join(members.select("id").distinct(), "id", "left_semi").mapInArrow(_sets(words), "id long, shingles array<long>")
+        docs.join(members.select("id").distinct(), "id", "left_semi").mapInArrow(_sets(words), "id long, shingles array<long>, parities array<long>")
         .distinct().join(classes.select("id", "n_shingles"), "id")
-        .where(F.size("shingles") == F.col("n_shingles")).select("id", "shingles"), "sets")
+        .where(F.size("shingles") == F.col("n_shingles")).select("id", "shingles", "parities"), "sets")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a") \
