@@ -1,8 +1,8 @@
 """Removal of long repeated byte strings, found with merged Burrows-Wheeler transforms.
 
 Each text is cut into overlapping pieces around sampled anchors, so that equal strings
-always lie in pieces with equal anchors. Only pieces whose anchor occurs again are
-looked at, and equal pieces count once. The different pieces of an anchor go into shards;
+always lie in pieces with equal anchors. Only pieces whose anchor occurs again, with the
+same text before or after it, are looked at, and equal pieces count once. The different pieces of an anchor go into shards;
 each shard's suffixes are sorted once, and the shards' transforms are merged by refining
 their interleave character by character. After as many steps as the strings are long,
 the suffixes that never separated are the repeated strings.
@@ -36,15 +36,18 @@ def _slide_min(x: np.ndarray, width: int) -> np.ndarray:
 
 
 def _cuts(texts: pa.Array, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of window starts that share an anchor: text, first start, number and anchor hash.
+    """Runs of window starts that share an anchor: text, first start, number and three hashes.
 
-    The anchor of a window is its quarter-length string with the smallest hash.
+    The anchor of a window is its quarter-length string with the smallest hash. At least half
+    of a window's other bytes lie on one side of it, so equal windows also have equal strings
+    that reach so far ahead of the anchor, or so far behind it. The last two hashes are of
+    these strings; 0 stands for one that the text has no room for.
     """
     data, offsets = text_bytes(texts)
     quarter, bits = length // 4, np.uint64(max(len(data), 1).bit_length())
     hashes = byte_windows(data, quarter)
     if len(data) < length:
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 3
     best = _slide_min(hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64), length - quarter + 1)
     text = np.searchsorted(offsets, np.arange(len(best)), "right") - 1
     inside = np.arange(len(best)) + length <= offsets[text + 1]
@@ -54,20 +57,30 @@ def _cuts(texts: pa.Array, length: int) -> tuple[np.ndarray, ...]:
     ends = np.flatnonzero(np.append(new[1:], True) | ~np.append(inside[1:], False))
     ends = ends[inside[ends]]
     anchor = (best[at] & (np.uint64(1) << bits) - np.uint64(1)).astype(np.int64)
-    return text[at], at - offsets[text[at]], ends - at + 1, hashes[anchor]
+    side = -(-(length - quarter) // 2)
+    longer = byte_windows(data, quarter + side)
+    ahead = np.where(anchor + quarter + side <= offsets[text[at] + 1], longer[np.minimum(anchor, len(longer) - 1)], np.uint64(0))
+    behind = np.where(anchor - side >= offsets[text[at]], longer[np.maximum(anchor - side, 0)], np.uint64(0))
+    return text[at], at - offsets[text[at]], ends - at + 1, hashes[anchor], ahead, behind
 
 
 def _anchors(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", 1 << 20):
-                text, at, n, anchor = _cuts(part.column("text"), length)
+                text, at, n, anchor, *sides = _cuts(part.column("text"), length)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("key").take(pa.array(text)), pa.array(at.astype(np.int32)), pa.array(n.astype(np.int16)), pa.array(anchor.view(np.int64))],
-                    ["key", "at", "n", "anchor"])
+                    [part.column("id").take(pa.array(text)), pa.array(at.astype(np.int32)), pa.array(n.astype(np.int16)), pa.array(anchor.view(np.int64)),
+                     *(pa.array((c >> np.uint64(32)).astype(np.uint32).view(np.int32)) for c in sides)],
+                    ["id", "at", "n", "anchor", "ahead", "behind"])
     return run
 
 
+def _repeated(rows: DataFrame, *codes: str) -> DataFrame:
+    """Rows whose ``codes`` other rows share."""
+    return rows.join(rows.groupBy(*codes).agg(F.count("*").alias("_n")).where("_n > 1").drop("_n"), [*codes])
+
+
 def sort_suffixes(data: np.ndarray) -> np.ndarray:
     """Suffix order of ``data`` by doubling ranks; each 0 byte ends a piece and is smaller than later ones."""
     rank = data.astype(np.int64) + len(data)
@@ -167,19 +180,25 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 100) -> DataFrame:
     """
     docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans", "key", "found")
     keyed = docs.withColumn("key", F.struct(F.coalesce("doc_id", F.lit(-2**63)).alias("doc"), F.xxhash64("text").alias("text")))
-    texts = keyed.select("key", "text")
-    anchors = materialise(texts.mapInArrow(_anchors(length), f"key {_KEY}, at int, n short, anchor long"), "anchors")
-    shared = materialise(anchors.join(anchors.groupBy("anchor").agg(F.count("*").alias("_n")).where("_n > 1").drop("_n"), "anchor")
-                         .groupBy("key").agg(F.collect_set(F.struct("at", "n", "anchor")).alias("cuts")), "shared")
+    texts = keyed.select(F.xxhash64("key").alias("id"), "key", "text")
+    anchors = materialise(texts.select("id", "text").mapInArrow(_anchors(length), "id long, at int, n short, anchor long, ahead int, behind int"), "anchors")
+    again = materialise(_repeated(anchors, "anchor"), "repeated")
     discard(anchors)
-    cut = F.substring(F.col("text").cast("binary"), F.col("c.at") + 1, F.col("c.n") + length - 1)
-    pieces = materialise(texts.dropDuplicates(["key"]).join(shared, "key").select("key", "text", F.explode("cuts").alias("c"))
-                         .select("key", "c.*", cut.alias("piece")), "pieces")
+    cuts = F.struct("at", "n", "anchor").alias("cut")
+    longer = _repeated(again.drop("behind").where("ahead != 0"), "anchor", "ahead").select("id", cuts) \
+        .unionByName(_repeated(again.drop("ahead").where("behind != 0"), "anchor", "behind").select("id", cuts))
+    shared = materialise(longer.groupBy("id").agg(F.collect_set("cut").alias("cuts")), "shared")
+    discard(again)
+    piece = F.substring(F.col("text").cast("binary"), F.col("c.at") + 1, F.col("c.n") + length - 1)
+    pieces = materialise(texts.dropDuplicates(["key"]).join(shared, "id").select("key", "text", F.explode("cuts").alias("c"))
+                         .select("key", "c.*", piece.alias("piece")).withColumn("code", F.xxhash64("piece")), "pieces")
     discard(shared)
-    firsts = materialise(pieces.groupBy("anchor", "piece").agg(F.min(F.struct("key", "at")).alias("first")), "firsts")
-    copies = pieces.join(firsts, ["anchor", "piece"]).where(F.struct("key", "at") != F.col("first")).select("key", "at", "n")
+    firsts = materialise(pieces.groupBy("anchor", "code").agg(F.min(F.struct("key", "at", "piece")).alias("first"))
+                         .select("anchor", "code", "first.*"), "firsts")
+    places = firsts.select("anchor", "code", F.struct("key", "at").alias("first"))
+    copies = pieces.drop("piece").join(places, ["anchor", "code"]).where(F.struct("key", "at") != F.col("first")).select("key", "at", "n")
     several = firsts.groupBy("anchor").agg(F.count("*").alias("_n")).where("_n > 1").drop("_n")
-    apart = firsts.join(several, "anchor").select("anchor", "piece", "first.*")
+    apart = firsts.join(several, "anchor").select("anchor", "piece", "key", "at")
     rows = apart.count()
     later = apart.withColumn("doc", F.col("key.doc")).withColumn("bucket", F.pmod("anchor", F.lit(rows // 4096 + 1))) \
         .withColumn("key", F.to_json("key")).groupBy("bucket").applyInPandas(_later_copies(length), "key string, at int, n short") \
