@@ -26,6 +26,7 @@ from spark_insights.llm.token_records import fetch_token_records, index_token_re
 from spark_insights.llm.tool_calls import link_tool_calls
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+TOOLS = "name string, fields array<struct<field string, type string, required boolean>>"
 ADDED = "doc_id long, text string, size string, key string, found string, score string, n_words string, items string"
 
 
@@ -156,18 +157,37 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     # Made-up calls: a chain of three, a circle of two, faulty arguments and a lost result.
     calls = [("c", 5, "a3", "a2", "find", '{"q": "x", "n": "3"}'), ("c", 1, "a1", None, "find", '{ "q":"é", "n": 3 }'), ("c", 2, "a2", "a1", "find", "{}"),
              ("c", 2, "a2", "a1", "find", "{}"), ("d", 1, "b1", "b2", "find", "[1]"), ("d", 2, "b2", "b1", "other", None), ("d", 3, None, None, "find", "{}")]
-    results = [("a1", "one"), ("a2", "two"), ("a3", "three"), ("b1", None), ("zz", "lost"), (None, "none")]
+    results = [("c", "a1", "one"), ("c", "a2", "two"), ("c", "a3", "three"), ("d", "b1", None), ("d", "zz", "lost"), ("d", None, "none")]
     tools = [("find", [("q", "string", True), ("n", "integer", False)])]
-    got = {r["call_id"]: r for r in link_tool_calls(
+    linked = link_tool_calls(
         spark.createDataFrame(calls, "conv_id string, turn int, call_id string, after_id string, name string, arguments string"),
-        spark.createDataFrame(results, "call_id string, content string"),
-        spark.createDataFrame(tools, "name string, fields array<struct<field string, type string, required boolean>>")).collect()}
+        spark.createDataFrame(results, "conv_id string, call_id string, content string"),
+        spark.createDataFrame(tools, TOOLS)).collect()
+    apart = [r for r in linked if {"no id", "repeated id"} & set(r["errors"])]
+    assert sorted((r["call_id"] or "", r["turn"] or 0, r["step"] or 0, r["errors"]) for r in apart) == [
+        ("", 0, 0, ["no id"]), ("", 3, 0, ["no id", "missing q"]), ("a2", 2, 1, ["repeated id", "missing q"])]
+    got = {r["call_id"]: r for r in linked if r not in apart}
     assert {k: (r["step"], r["errors"]) for k, r in got.items()} == {
         "a1": (0, []), "a2": (1, ["missing q"]), "a3": (2, ["wrong type n"]), "b1": (None, ["circle", "not an object"]),
         "b2": (None, ["circle", "no result", "unknown tool", "not an object"]), "zz": (None, ["no call"])}
     assert json.loads(got["a1"]["record"]) == {"arguments": '{"n":3,"q":"é"}', "id": "a1", "name": "find", "result": "one"}
 
 
+def test_tool_call_ids_count_within_their_conversation(spark):
+    # Made-up calls: three conversations, one of them unnamed, number theirs alike.
+    calls = [(c, t, f"call_{t}", f"call_{t - 1}", "find", json.dumps({"q": f"{c}{t}"})) for c in ("c", "d", None) for t in (1, 2)]
+    results = [(c, f"call_{t}", f"of {c}{t}") for c in ("c", "d", None) for t in (1, 2)] + [("d", "call_2", "of d2, again")]
+    rows = link_tool_calls(
+        spark.createDataFrame(calls, "conv_id string, turn int, call_id string, after_id string, name string, arguments string"),
+        spark.createDataFrame(results, "conv_id string, call_id string, content string"),
+        spark.createDataFrame([("find", [("q", "string", True)])], TOOLS)).collect()
+    good = {(r["conv_id"], r["turn"], r["step"]): json.loads(r["record"]) for r in rows if not r["errors"]}
+    assert {k: (json.loads(r["arguments"])["q"], r["result"]) for k, r in good.items()} == {
+        (c, t, t - 1): (f"{c}{t}", f"of {c}{t}") for c in ("c", "d", None) for t in (1, 2)}
+    assert [(r["conv_id"], r["call_id"], json.loads(r["record"])["result"], r["errors"]) for r in rows if r["errors"]] == [
+        ("d", "call_2", "of d2, again", ["repeated id"])]
+
+
 def test_surrogates_are_consistent_distinct_and_shaped_alike(spark):
     # All personal data here is made up for the test.
     texts = ["Write to Jo.Li@mail.example.com or +1 (743) 555-3824.", "jo.li@mail.example.com again; Mr. Smith and Mrs. Smith", None, "", "nothing 12 here", "at 10.1.11.1"]
