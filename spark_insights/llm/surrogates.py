@@ -1,14 +1,16 @@
 """Personal data replaced by keyed surrogates of the same type and format.
 
 Found are e-mail addresses, phone and card numbers, IP addresses, access tokens of 32 or
-more hexadecimal digits, and surnames after a title. Equal entities get equal surrogates
-in every document, different ones different surrogates.
+more hexadecimal digits, and names after a title, with all other mentions of these names in
+the same document. Equal entities get equal surrogates in every document, different ones
+different surrogates.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -18,32 +20,74 @@ from pyspark.sql import functions as F
 
 from spark_insights.llm.storage import materialise
 
-#: Each pattern's last group is what gets replaced. Earlier patterns win where two overlap.
+_UPPER = "A-ZÀ-ÖØ-Þ" + "".join(chr(c) for c in range(0x100, 0x530) if chr(c).isupper())
+_TITLES = {"man": r"(?:Mr|Herrn?|Monsieur|Señor)\.?|г-н", "woman": r"(?:Mrs|Ms|Miss|Frau|Madame|Señora)\.?|г-жа"}
+#: A capitalised part of a name: Smith, O'Brien, Jong-un; Anna-Maria has two.
+_PART = rf"(?!(?:{'|'.join(_TITLES.values())}|Dr|Prof)(?!\w))[{_UPPER}][^\W\d_]*(?:['’](?:[{_UPPER}]|[^\W\d_]{{3}})[^\W\d_]*|-(?![{_UPPER}])[^\W\d_]+)*"
+_PARTICLES = r"(?:(?:von|van|de|der|den|del|della|di|da|dos|du|la|zu|ten|ter|bin|al) |d['’])*"
+_NAME = rf" (?:(?:Dr|Prof)\.? )*{_PARTICLES}{_PART}(?:(?:(?<=[ .-][{_UPPER}])\. ?| |-){_PARTICLES}{_PART})*"
+
+#: What may stand between two digits of a phone number, and between two of its groups.
+_GAP, _SPACE = r"[ \xa0\u202f.\-/()]{0,3}", r"[ \xa0\u202f.\-/]"
+_COUNTRY = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d)"
+_TRUNK = rf"(?:{_GAP}0\)?)?"
+#: Numbers with a country code have 8 to 15 digits, in some countries always equally many.
+_PHONES = [
+    rf"(?:\+|00(?=\d{{1,3}}[ .(/-]))(?=(?:{_GAP}\d){{8}})(?:(?:1|(?:7|44|91){_TRUNK})(?:{_GAP}\d){{10}}|(?:31|33|34|41|61){_TRUNK}(?:{_GAP}\d){{9}}"
+    rf"|{_COUNTRY}(?:{_GAP}\d){{5,12}}(?!\.\d))",
+    rf"(?:1[ .-])?\(?\d{{3}}\)?[ .-]\d{{3}}[ .-]\d{{4}}",
+    rf"0[1-9](?:{_SPACE}\d\d){{4}}",
+    rf"(?<!ISBN )(?<!ISBN: )(?!\d\d{_SPACE}\d\d{_SPACE}(?:19|20)\d\d(?!\d))\(?0[1-9](?:{_GAP}\d){{7,10}}(?<=\d\d)",
+    rf"\(\d{{2,4}}\){_SPACE}?\d{{3,5}}{_SPACE}\d{{4}}",
+    rf"(?:8{_SPACE}?)?(?:\(?\d{{3}}\)?{_SPACE}?\d{{3}}|\(\d{{4}}\){_SPACE}?\d\d)-\d\d-\d\d",
+    rf"[6-9]\d\d(?:{_SPACE}\d\d){{3}}|9\d{_SPACE}\d{{3}}(?:{_SPACE}\d\d){{2}}|[6-9]\d\d(?:[ -]\d{{3}}){{2}}(?<!000)",
+    r"1[3-9]\d[ -]\d{4}[ -]\d{4}",
+]
+#: How a phone number begins that is written with a country code, or for calls within the country.
+_PREFIX = re.compile(rf"(?:\+|00)(?:1|{_COUNTRY}{_TRUNK})|\(?0|[18](?=[ .(/-])")
+
+#: Earlier patterns win where two overlap.
 PATTERNS = {
     "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
     "token": r"\b(?=[0-9a-f]*[a-f])(?=[0-9a-f]*\d)[0-9a-f]{32,}\b",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
-    "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)|(?<![\w+])\+\d{8,15}(?!\d)",
-    "man": r"\b(?:Mr|Herr|Monsieur|Señor)\.? (?=[A-ZÀ-Þ])[^\W\d_]+|\bг-н [А-Я][а-я]+",
-    "woman": r"\b(?:Mrs|Ms|Miss|Frau|Madame|Señora)\.? (?=[A-ZÀ-Þ])[^\W\d_]+|\bг-жа [А-Я][а-я]+",
+    "card": r"(?<![\d+-])\d(?:[ -]?\d){12,18}(?![\d-])",
+    "phone": rf"(?<![\w+])(?<!\d[.,])(?:{'|'.join(_PHONES)})(?!\d)",
+    **{kind: rf"\b(?:{title}){_NAME}" for kind, title in _TITLES.items()},
 }
 _ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
+_CAPITALISED = re.compile(rf"(?<!\w){_PART}")
 #: What a text must hold for any pattern to match; most texts don't and are skipped quickly.
 _HINT = r"@|[0-9a-f]{32}|[0-9][^A-Za-z]{4,6}[0-9]|Mr|Ms|Miss|Herr|Frau|M(onsieur|adame) |Señora? |г-(н|жа) "
 
 
-def _split(kind: str, found: str) -> tuple[str, str]:
-    """What stays as it is (a title, a country code) and what is replaced."""
-    at = found.index(" ") + 1 if kind in ("man", "woman") else 0
-    if kind == "phone" and (code := re.match(r"\+\d{1,3}(?=[ .(-])", found)):
-        at = code.end()
-    return found[:at], found[at:]
+def find_entities(text: str) -> list[tuple[int, int, str]]:
+    """Where personal data begins and ends, in order, and its kind; titles and dialling prefixes are left out.
 
-
-def entity(kind: str, found: str) -> str:
+    A name without a title counts as the person last mentioned with one, or else the first.
+    """
+    found, named = [], {}
+    for m in _ANY.finditer(text):
+        kind, (start, end) = m.lastgroup, m.span()
+        if kind in _TITLES:
+            for part in _CAPITALISED.finditer(text, text.index(" ", start), end):
+                found.append((*part.span(), kind))
+                named.setdefault(part[0].lower(), []).append((part.start(), kind))
+        else:
+            prefix = _PREFIX.match(m[0]) if kind == "phone" else None
+            found.append((start + (prefix.end() if prefix else 0), end, kind))
+    if named:
+        starts = [f[0] for f in found]
+        for part in _CAPITALISED.finditer(text):
+            i = bisect_right(starts, part.start())
+            inside = i and found[i - 1][1] > part.start() or i < len(starts) and starts[i] < part.end()
+            if len(part[0]) > 1 and not inside and (known := named.get(part[0].lower())):
+                found.append((*part.span(), known[max(bisect_right(known, (part.start(), "")) - 1, 0)][1]))
+    return sorted(found)
+
+
+def entity(kind: str, value: str) -> str:
     """The same for all ways to write an entity: digits only, or lower case."""
-    value = _split(kind, found)[1]
     return f"{kind}:{re.sub(r'\D', '', value) if kind in ('card', 'phone') else value.lower()}"
 
 
@@ -80,19 +124,31 @@ def surrogate(name: str, key: bytes, attempt: int = 0) -> str:
     return text[:max(2, len(text) - len(ending))] + ending if ending else text
 
 
-def _dress(kind: str, found: str, stand_in: str) -> str:
+def _dress(kind: str, value: str, stand_in: str) -> str:
     """Write a surrogate the way the entity was written: its punctuation and capitals."""
-    head, value = _split(kind, found)
     if kind in ("card", "phone"):
         digits = iter(stand_in)
-        return head + re.sub(r"\d", lambda _: next(digits), value)
-    return head + (stand_in.capitalize() if kind in ("man", "woman") else stand_in)
+        return re.sub(r"\d", lambda _: next(digits), value)
+    if kind not in _TITLES:
+        return stand_in
+    if len(value) > 1 and value.isupper():
+        return stand_in.upper()
+    return "".join(c.upper() if was.isupper() else c for c, was in zip(stand_in, value.ljust(len(stand_in)), strict=False))
+
+
+def _replace(text: str, stand_ins: dict[str, str]) -> tuple[str, int]:
+    out, at, found = [], 0, find_entities(text)
+    for start, end, kind in found:
+        value = text[start:end]
+        out += text[at:start], _dress(kind, value, stand_ins[entity(kind, value)])
+        at = end
+    return "".join([*out, text[at:]]), len(found)
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         batch = batch.filter(pc.fill_null(pc.match_substring_regex(batch.column("text"), _HINT), False))
-        names = [sorted({entity(m.lastgroup, m[0]) for m in _ANY.finditer(t)}) for t in batch.column("text").to_pylist()]
+        names = [sorted({entity(kind, t[start:end]) for start, end, kind in find_entities(t)}) for t in batch.column("text").to_pylist()]
         yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(names, pa.list_(pa.string()))], ["key", "names"])
 
 
@@ -147,8 +203,7 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
         for batch in batches:
             texts, counts = [], []
             for text, pairs in zip(batch.column("text").to_pylist(), batch.column("stand_ins").to_pylist(), strict=True):
-                known = dict(pairs)
-                text, n = _ANY.subn(lambda m: _dress(m.lastgroup, m[0], known[entity(m.lastgroup, m[0])]), text)
+                text, n = _replace(text, dict(pairs))
                 texts.append(text)
                 counts.append(n)
             changed = {"text": pa.array(texts, pa.string()), "n_replaced": pa.array(counts, pa.int64())}

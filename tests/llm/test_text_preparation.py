@@ -21,7 +21,7 @@ from spark_insights.llm.quality_model import fit_quality, score_quality
 from spark_insights.llm.quality_rules import apply_rules, fit_rules
 from spark_insights.llm.repeated_passages import remove_repeated_passages
 from spark_insights.llm.repeated_substrings import remove_repeated_substrings
-from spark_insights.llm.surrogates import assign_surrogates, replace_personal_data
+from spark_insights.llm.surrogates import assign_surrogates, find_entities, replace_personal_data
 from spark_insights.llm.token_records import fetch_token_records, index_token_records, write_token_records
 from spark_insights.llm.tool_calls import link_tool_calls
 
@@ -203,6 +203,28 @@ def test_surrogates_are_consistent_distinct_and_shaped_alike(spark):
     assert len(chosen) == chosen["stand_in"].nunique() == 100
 
 
+@pytest.mark.parametrize(("text", "values"), [
+    # All numbers and names here are made up for the test.
+    ("+44 20 7946 0958 or 020 7946 0958, 14 times", [" 20 7946 0958", "20 7946 0958"]), ("06 12 34 56 78 20", ["6 12 34 56 78"]),
+    ("+49 (0)30 1234567, +4915112345678", ["30 1234567", "15112345678"]), ("8 (495) 123-45-67", [" (495) 123-45-67"]), ("612 34 56 78", ["612 34 56 78"]),
+    ("+1 (017) 555-7713 190.137.223.204", [" (017) 555-7713", "190.137.223.204"]), ("(11) 91234-5678", ["(11) 91234-5678"]),
+    ("on 2024-01-15 10:30, 01.02.2024 10:30, 0.1234567891, 750 000 000 and 1,234,567,890", []),
+    ("John came. Mr John Smith's dog saw Smith and SMITH; smith", ["John", "John", "Smith", "Smith", "SMITH"]),
+    ("Mrs. Anna-Maria O'Brien. The O'Brien", ["Anna", "Maria", "O'Brien", "O'Brien"]), ("Frau Dr. von der Leyen, Herr Łuk", ["Leyen", "Łuk"]),
+    ("Mr J. R. Tolk and Mrs Li. Li", ["J", "R", "Tolk", "Li", "Li"]), ("г-н Иван Петров. Петров", ["Иван", "Петров", "Петров"]),
+])
+def test_personal_data_is_found_in_all_its_forms(text, values):
+    assert [text[start:end] for start, end, _ in find_entities(text)] == values
+
+
+def test_later_mentions_get_the_surrogate_of_the_titled_name(spark):
+    # The person is made up for the test.
+    table = spark.createDataFrame([(1, "Mr John Smith left. Smith, John")], "doc_id long, text string")
+    row = replace_personal_data(table, b"secret").first()
+    first, last = re.fullmatch(r"Mr (\w+) (\w+) left\. \2, \1", row["text"]).groups()
+    assert row["n_replaced"] == 4 and not {first, last} & {"John", "Smith"}
+
+
 def test_pipeline_stages_keep_the_columns(spark, small):
     assert corpus_pipeline.run(spark, small).agg({"n_tokens": "sum"}).first()[0] > 0
 
