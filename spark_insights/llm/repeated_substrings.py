@@ -2,7 +2,9 @@
 
 Each text is cut into overlapping pieces around sampled anchors, so that equal strings
 always lie in pieces with equal anchors. Only pieces whose anchor occurs again, with the
-same text before or after it, are looked at, and equal pieces count once. The different pieces of an anchor go into shards;
+same text before or after it, are looked at, and equal pieces count once. Anchors with very
+many different pieces, as at the edges of a common passage, have them cut into shorter ones
+that share more than the anchor. The different pieces of an anchor go into shards;
 each shard's suffixes are sorted once, and the shards' transforms are merged by refining
 their interleave character by character. After as many steps as the strings are long,
 the suffixes that never separated are the repeated strings.
@@ -11,6 +13,7 @@ the suffixes that never separated are the repeated strings.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -23,6 +26,8 @@ from spark_insights.llm.storage import discard, materialise
 from spark_insights.llm.words import byte_windows, slices, text_bytes
 
 _SHARD_BYTES = 1 << 18
+#: Groups of more different pieces than this are split.
+_GROUP_PIECES = 1024
 _KEY = "struct<doc: long, text: long>"
 
 
@@ -36,18 +41,19 @@ def _slide_min(x: np.ndarray, width: int) -> np.ndarray:
 
 
 def _cuts(texts: pa.Array, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of window starts that share an anchor: text, first start, number and three hashes.
+    """Runs of window starts that share an anchor: text, first start, number, place and three hashes.
 
     The anchor of a window is its quarter-length string with the smallest hash. At least half
     of a window's other bytes lie on one side of it, so equal windows also have equal strings
     that reach so far ahead of the anchor, or so far behind it. The last two hashes are of
-    these strings; 0 stands for one that the text has no room for.
+    these strings; 0 stands for one that the text has no room for. The place counts from the
+    first start that a window with this anchor can have.
     """
     data, offsets = text_bytes(texts)
     quarter, bits = length // 4, np.uint64(max(len(data), 1).bit_length())
     hashes = byte_windows(data, quarter)
     if len(data) < length:
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 3
+        return (np.zeros(0, np.int64),) * 4 + (np.zeros(0, np.uint64),) * 3
     best = _slide_min(hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64), length - quarter + 1)
     text = np.searchsorted(offsets, np.arange(len(best)), "right") - 1
     inside = np.arange(len(best)) + length <= offsets[text + 1]
@@ -61,18 +67,18 @@ def _cuts(texts: pa.Array, length: int) -> tuple[np.ndarray, ...]:
     longer = byte_windows(data, quarter + side)
     ahead = np.where(anchor + quarter + side <= offsets[text[at] + 1], longer[np.minimum(anchor, len(longer) - 1)], np.uint64(0))
     behind = np.where(anchor - side >= offsets[text[at]], longer[np.maximum(anchor - side, 0)], np.uint64(0))
-    return text[at], at - offsets[text[at]], ends - at + 1, hashes[anchor], ahead, behind
+    return text[at], at - offsets[text[at]], ends - at + 1, at - anchor + length - quarter, hashes[anchor], ahead, behind
 
 
 def _anchors(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", 1 << 20):
-                text, at, n, anchor, *sides = _cuts(part.column("text"), length)
+                text, at, n, place, anchor, *sides = _cuts(part.column("text"), length)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id").take(pa.array(text)), pa.array(at.astype(np.int32)), pa.array(n.astype(np.int16)), pa.array(anchor.view(np.int64)),
+                    [part.column("id").take(pa.array(text)), pa.array(at.astype(np.int32)), pa.array(n.astype(np.int16)), pa.array(place.astype(np.int16)), pa.array(anchor.view(np.int64)),
                      *(pa.array((c >> np.uint64(32)).astype(np.uint32).view(np.int32)) for c in sides)],
-                    ["id", "at", "n", "anchor", "ahead", "behind"])
+                    ["id", "at", "n", "place", "anchor", "ahead", "behind"])
     return run
 
 
@@ -81,6 +87,45 @@ def _repeated(rows: DataFrame, *codes: str) -> DataFrame:
     return rows.join(rows.groupBy(*codes).agg(F.count("*").alias("_n")).where("_n > 1").drop("_n"), [*codes])
 
 
+def _split(pieces: DataFrame, length: int, width: int) -> DataFrame:
+    """Cut pieces into parts of up to ``width`` windows, grouped by the bytes that all windows of a part share.
+
+    Parts begin at multiples of ``width`` from the first place, so equal windows always
+    lie in parts of one group. In parts of one window, the shared bytes are the window.
+    """
+    part = F.explode(F.sequence(F.floor(F.col("place") / width), F.floor((F.col("place") + F.col("n") - 1) / width))).alias("part")
+    begin = F.greatest(F.col("place").cast("long"), F.col("part") * width)
+    rows = pieces.select("*", part).withColumn("begin", begin).withColumn("skip", (F.col("begin") - F.col("place")).cast("int")) \
+        .withColumn("size", (F.least(F.col("place") + F.col("n"), (F.col("part") + 1) * width) - F.col("begin")).cast("int"))
+    shared = F.substring(F.col("piece"), ((F.col("part") + 1) * width - F.col("place")).cast("int"), F.lit(length - width + 1))
+    return rows.select("key", (F.col("at") + F.col("skip")).alias("at"), F.col("size").cast("short").alias("n"), F.col("begin").cast("short").alias("place"),
+                       F.xxhash64("anchor", "part", shared).alias("anchor"), F.substring(F.col("piece"), F.col("skip") + 1, F.col("size") + length - 1).alias("piece")) \
+        .withColumn("code", F.xxhash64("piece"))
+
+
+def group_pieces(pieces: DataFrame, length: int) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
+    """Pieces that equal an earlier one, and groups of at most ``_GROUP_PIECES`` different ones.
+
+    Larger groups are split, into parts half as long each time. Also returns the tables
+    written for this, to discard once both results are used.
+    """
+    copies, groups, written, width = [], [], [], length - length // 4 + 1
+    while True:
+        firsts = materialise(pieces.groupBy("anchor", "code").agg(F.min(F.struct("key", "at", "n", "place", "piece")).alias("first"))
+                             .select("anchor", "code", "first.*"), "firsts")
+        places = firsts.select("anchor", "code", F.struct("key", "at").alias("first"))
+        copies.append(pieces.drop("piece").join(places, ["anchor", "code"]).where(F.struct("key", "at") != F.col("first")).select("key", "at", "n"))
+        several = materialise(firsts.groupBy("anchor").agg(F.count("*").alias("_n")).where("_n > 1"), "several")
+        groups.append(firsts.join(several.where(F.col("_n") <= _GROUP_PIECES).drop("_n"), "anchor").select("anchor", "piece", "key", "at"))
+        written += [firsts, several]
+        large = several.where(F.col("_n") > _GROUP_PIECES).drop("_n")
+        if large.isEmpty():
+            return reduce(DataFrame.unionByName, copies), reduce(DataFrame.unionByName, groups), written
+        width = -(-width // 2)
+        pieces = materialise(_split(firsts.join(large, "anchor"), length, width), "parts")
+        written.append(pieces)
+
+
 def sort_suffixes(data: np.ndarray) -> np.ndarray:
     """Suffix order of ``data`` by doubling ranks; each 0 byte ends a piece and is smaller than later ones."""
     rank = data.astype(np.int64) + len(data)
@@ -181,10 +226,10 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 100) -> DataFrame:
     docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans", "key", "found")
     keyed = docs.withColumn("key", F.struct(F.coalesce("doc_id", F.lit(-2**63)).alias("doc"), F.xxhash64("text").alias("text")))
     texts = keyed.select(F.xxhash64("key").alias("id"), "key", "text")
-    anchors = materialise(texts.select("id", "text").mapInArrow(_anchors(length), "id long, at int, n short, anchor long, ahead int, behind int"), "anchors")
+    anchors = materialise(texts.select("id", "text").mapInArrow(_anchors(length), "id long, at int, n short, place short, anchor long, ahead int, behind int"), "anchors")
     again = materialise(_repeated(anchors, "anchor"), "repeated")
     discard(anchors)
-    cuts = F.struct("at", "n", "anchor").alias("cut")
+    cuts = F.struct("at", "n", "place", "anchor").alias("cut")
     longer = _repeated(again.drop("behind").where("ahead != 0"), "anchor", "ahead").select("id", cuts) \
         .unionByName(_repeated(again.drop("ahead").where("behind != 0"), "anchor", "behind").select("id", cuts))
     shared = materialise(longer.groupBy("id").agg(F.collect_set("cut").alias("cuts")), "shared")
@@ -193,18 +238,13 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 100) -> DataFrame:
     pieces = materialise(texts.dropDuplicates(["key"]).join(shared, "id").select("key", "text", F.explode("cuts").alias("c"))
                          .select("key", "c.*", piece.alias("piece")).withColumn("code", F.xxhash64("piece")), "pieces")
     discard(shared)
-    firsts = materialise(pieces.groupBy("anchor", "code").agg(F.min(F.struct("key", "at", "piece")).alias("first"))
-                         .select("anchor", "code", "first.*"), "firsts")
-    places = firsts.select("anchor", "code", F.struct("key", "at").alias("first"))
-    copies = pieces.drop("piece").join(places, ["anchor", "code"]).where(F.struct("key", "at") != F.col("first")).select("key", "at", "n")
-    several = firsts.groupBy("anchor").agg(F.count("*").alias("_n")).where("_n > 1").drop("_n")
-    apart = firsts.join(several, "anchor").select("anchor", "piece", "key", "at")
+    copies, apart, written = group_pieces(pieces, length)
     rows = apart.count()
     later = apart.withColumn("doc", F.col("key.doc")).withColumn("bucket", F.pmod("anchor", F.lit(rows // 4096 + 1))) \
         .withColumn("key", F.to_json("key")).groupBy("bucket").applyInPandas(_later_copies(length), "key string, at int, n short") \
         .withColumn("key", F.from_json("key", _KEY))
     found = materialise(copies.unionByName(later).groupBy("key").agg(F.collect_list(F.struct("at", "n")).alias("found")), "found")
-    discard(pieces, firsts)
+    discard(pieces, *written)
     others = [c for c in docs.columns if c != "text"]
     schema = T.StructType(docs.select(*others).schema.fields).add("kept", "binary")
     for c in ("n_bytes", "n_removed", "n_spans"):

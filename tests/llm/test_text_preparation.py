@@ -13,6 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from spark_insights.llm import repeated_substrings
 from spark_insights.llm.contamination import find_contamination
 from spark_insights.llm.jobs import default_tokenizer
 from spark_insights.llm.mixing import mix_sources, take_mixed
@@ -92,6 +93,23 @@ def test_repeated_substrings_keep_the_first(docs, rows):
     assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in got} == want
 
 
+def test_common_passages_make_no_large_groups(spark, monkeypatch):
+    rng, groups = random.Random(8), []
+    passage = "".join(rng.choices("abcdefgh ", k=90))
+    rows = [(i, "".join(rng.choices("abcdefgh ", k=60)) + passage + "".join(rng.choices("abcdefgh ", k=60))) for i in range(40)]
+    split = repeated_substrings.group_pieces
+
+    def watched(*args):
+        copies, apart, written = split(*args)
+        groups.extend(r["count"] for r in apart.groupBy("anchor").count().collect())
+        return copies, apart, written
+
+    monkeypatch.setattr(repeated_substrings, "_GROUP_PIECES", 4)
+    monkeypatch.setattr(repeated_substrings, "group_pieces", watched)
+    test_repeated_substrings_keep_the_first(spark.createDataFrame(rows, "doc_id long, text string"), rows)
+    assert max(groups, default=0) <= 4
+
+
 def test_contamination_matches_direct_search_in_any_number_of_passes(spark, docs, rows):
     items = [("p", " ".join((rows[0][1] or "").split()[20:50])), ("q", "THE of"), ("q", "the of"), (None, "w7"), ("r", None), ("s", "")]
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
