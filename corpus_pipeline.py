@@ -28,10 +28,17 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti").withColumn("_text", F.when(F.col("doc_id").isNull(), F.xxhash64("text")))
-    return kept.dropDuplicates(["doc_id", "_text"]).select(*docs.columns)
+    """Keep the document with the smallest id of each near-duplicate group.
+
+    Sources may number their documents alike, so each different text of an id is a document
+    of its own, and so is each text without an id. Exact repeats of a document count once.
+    """
+    name = F.struct("doc_id", F.xxhash64("text").alias("text")).alias("_name")
+    numbers = docs.select(name).distinct().orderBy(F.col("_name.doc_id").asc_nulls_last(), "_name.text")
+    numbers = materialise(numbers.withColumn("_key", F.monotonically_increasing_id()), "document-numbers")
+    keyed = docs.select("*", name).join(numbers, "_name").drop("_name")
+    copies = near_duplicates(keyed, "_key").where("not kept").select(F.col("doc_id").alias("_key")).distinct()
+    return keyed.join(copies, "_key", "left_anti").groupBy("_key").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -247,6 +247,16 @@ def test_pipeline_stages_keep_the_columns(spark, small):
     assert corpus_pipeline.run(spark, small).agg({"n_tokens": "sum"}).first()[0] > 0
 
 
+def test_documents_that_share_an_id_are_judged_apart(spark):
+    one, two, three = (" ".join(f"{c}{i}" for i in range(40)) for c in "abc")
+    rows = [(1, one, "x"), (1, two, "y"), (1, two, "y"), (2, three, "x"), (2, one, "y"), (None, three + " more", "z"), (None, None, "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {tuple(r) for r in kept.collect()} == {(1, one, "x"), (1, two, "y"), (2, three, "x"), (None, None, "z")}
+    assert kept.count() == 4
+
+
 def test_operators_accept_empty_tables(spark, docs):
     none = docs.where("false").withColumn("source", docs.text)
     benchmark = none.selectExpr("doc_id as item_id", "text")
