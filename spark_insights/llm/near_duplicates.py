@@ -25,14 +25,29 @@ from spark_insights.llm.graph import components
 from spark_insights.llm.storage import materialise
 from spark_insights.llm.words import find_words, mix, slices, span_hashes, text_bytes
 
-BINS, BANDS = 128, 32
-#: Sketches keep one bit per bin; unrelated bits agree half the time. Sets at 0.8 agree in
-#: 115 bits on average, with a deviation of 3.4, so fewer than this many rule a link out.
-LEAST_EQUAL_BITS = 92
+BINS = 128
 #: Numbers of 64 parities each that go with a shingle set.
 PARITIES = 8
 
 
+def band_count(percent: int) -> int:
+    """The fewest bands of which similar enough sets share one, but for one pair in ten million."""
+    for width in (4, 2, 1):
+        if (1 - (percent / 100) ** width) ** (BINS // width) <= 1e-7:
+            return BINS // width
+    raise ValueError(f"sketches of {BINS} coordinates can't find sets that are only {percent} % similar")
+
+
+def least_equal_bits(percent: int) -> int:
+    """Fewer equal sketch bits than this rule a link out.
+
+    Sketches keep one bit per bin; unrelated bits agree half the time. Sets at 0.8 agree in
+    115 bits on average, with a deviation of 3.4; the bound lies 6.8 deviations lower.
+    """
+    equal = (1 + percent / 100) / 2
+    return int(BINS * equal - 6.8 * (BINS * equal * (1 - equal)) ** 0.5)
+
+
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of every text as ascending 52-bit numbers, and each text's first one.
 
@@ -86,7 +101,7 @@ def parities(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
-def _sketches(words: int):
+def _sketches(words: int, bands: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
@@ -95,14 +110,14 @@ def _sketches(words: int):
                 count = np.diff(first)
                 sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(shingles + np.uint64(seed)))])
                         for seed in (0x51, 0xA7)]
-                odd = np.arange(BINS // BANDS, dtype=np.uint64) * np.uint64(2) + np.uint64(0x9E3779B1)
-                band = mix((mix(rows).reshape(len(count), BANDS, -1) * odd).sum(axis=2)
-                           + np.arange(BANDS, dtype=np.uint64))
+                odd = np.arange(BINS // bands, dtype=np.uint64) * np.uint64(2) + np.uint64(0x9E3779B1)
+                band = mix((mix(rows).reshape(len(count), bands, -1) * odd).sum(axis=2)
+                           + np.arange(bands, dtype=np.uint64))
                 bits = np.packbits((mix(rows) & np.uint64(1)).astype(bool), axis=1).view(np.int64)
                 yield pa.RecordBatch.from_arrays([
                     part.column("id"), pa.array(count, pa.int64()),
                     *[pa.array((s[first[1:]] - s[first[:-1]]).view(np.int64)) for s in sums],
-                    pa.FixedSizeListArray.from_arrays(band.view(np.int64).ravel(), BANDS).cast(pa.list_(pa.int64())),
+                    pa.FixedSizeListArray.from_arrays(band.view(np.int64).ravel(), bands).cast(pa.list_(pa.int64())),
                     pa.array(bits[:, 0]), pa.array(bits[:, 1])],
                     ["id", "n_shingles", "set_a", "set_b", "bands", "bits_a", "bits_b"])
     return run
@@ -120,9 +135,9 @@ def _sets(words: int):
     return run
 
 
-def _alike(a: str, b: str) -> F.Column:
+def _alike(a: str, b: str, percent: int) -> F.Column:
     unequal = sum(F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in ("bits_a", "bits_b"))
-    return unequal <= BINS - LEAST_EQUAL_BITS
+    return unequal <= BINS - least_equal_bits(percent)
 
 
 def _across(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -145,7 +160,7 @@ def _across(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     near_size = (100 * F.col("x.n") >= percent * F.col("y.n")) & (100 * F.col("y.n") >= percent * F.col("x.n"))
     unshared = sum(F.bit_count(F.col("x.parities")[i].bitwiseXOR(F.col("y.parities")[i])) for i in range(PARITIES))
     few_unshared = (100 + percent) * unshared <= (100 - percent) * (F.col("x.n") + F.col("y.n"))
-    return first.join(other, (first.shingle == other.shingle) & (F.col("x.label") < F.col("y.label")) & near_size & _alike("x", "y") & few_unshared) \
+    return first.join(other, (first.shingle == other.shingle) & (F.col("x.label") < F.col("y.label")) & near_size & _alike("x", "y", percent) & few_unshared) \
         .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
 
 
@@ -163,7 +178,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sketches = materialise(docs.mapInArrow(
-        _sketches(words), "id long, n_shingles long, set_a long, set_b long, bands array<long>, bits_a long, bits_b long"),
+        _sketches(words, band_count(percent)), "id long, n_shingles long, set_a long, set_b long, bands array<long>, bits_a long, bits_b long"),
         "sketches")
     classes = materialise(
         sketches.where("id is not null and n_shingles > 0").groupBy("set_a", "set_b", "n_shingles")
@@ -197,7 +212,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def with_heads(rows: DataFrame, order: F.Column) -> DataFrame:
         heads = rows.groupBy("band").agg(F.min_by(F.struct("id", "label", "bits_a", "bits_b"), order).alias("head"))
         rows = rows.select("band", F.struct("id", "label", "bits_a", "bits_b").alias("own"))
-        return rows.join(heads, "band").where((F.col("own.label") != F.col("head.label")) & _alike("own", "head")) \
+        return rows.join(heads, "band").where((F.col("own.label") != F.col("head.label")) & _alike("own", "head", percent)) \
             .select(F.col("own.id").alias("a"), F.col("head.id").alias("b"))
 
     links = confirmed(with_heads(apart(None), F.col("id")).groupBy("a").agg(F.min("b").alias("b")))
