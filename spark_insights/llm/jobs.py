@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from spark_insights.llm.contamination import find_contamination
 from spark_insights.llm.mixing import mix_sources
 from spark_insights.llm.near_duplicates import near_duplicates
+from spark_insights.llm.ngram_join import ngram_join
 from spark_insights.llm.quality_model import fit_quality, score_quality
 from spark_insights.llm.quality_rules import apply_rules, fit_rules
 from spark_insights.llm.repeated_passages import remove_repeated_passages
@@ -78,6 +79,11 @@ def near_duplicate_job(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicates(_table(spark, root, "documents"), words=2)
 
 
+def ngram_join_job(spark: SparkSession, root: str) -> DataFrame:
+    """Components of documents that share nine tenths of their three-word n-grams."""
+    return ngram_join(_table(spark, root, "documents"))
+
+
 def repeated_passage_job(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without passages of 35 words that occur elsewhere."""
     kept = remove_repeated_passages(_table(spark, root, "documents").select("doc_id", "text"))
