@@ -21,6 +21,7 @@ from spark_insights.llm.quality_rules import apply_rules, fit_rules
 from spark_insights.llm.repeated_passages import remove_repeated_passages
 from spark_insights.llm.repeated_substrings import remove_repeated_substrings
 from spark_insights.llm.surrogates import replace_personal_data
+from spark_insights.llm.token_alignment import align_tokenizers
 from spark_insights.llm.token_records import index_token_records, write_token_records
 from spark_insights.session import scratch_path
 
@@ -84,6 +85,12 @@ def ngram_join_job(spark: SparkSession, root: str) -> DataFrame:
     return ngram_join(_table(spark, root, "documents"))
 
 
+def token_alignment_job(spark: SparkSession, root: str, tokenizer_file: str | None = None, piece_file: str | None = None) -> DataFrame:
+    """How the byte-level tokenizer and the SentencePiece one below ``TOKENIZER_DIR`` cover each document."""
+    piece_file = piece_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return align_tokenizers(_table(spark, root, "documents"), tokenizer_file or default_tokenizer(), piece_file)
+
+
 def repeated_passage_job(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without passages of 35 words that occur elsewhere."""
     kept = remove_repeated_passages(_table(spark, root, "documents").select("doc_id", "text"))
