@@ -15,10 +15,12 @@ from __future__ import annotations
 
 import json
 import re
-from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import sha256
 from heapq import heapify, heappop, heappush
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,39 +41,90 @@ DEAL_BITS, ID_BITS, DOC_BITS = 5, 21, 22
 RECORDS_PER_SPILL, RUNS_AT_ONCE = 1_500_000, 128
 #: Pieces of text whose alignment a task keeps, and the bytes of their groups.
 KNOWN_PIECES, KNOWN_BYTES = 300_000, 32 << 20
+#: Words that one call encodes.
+LINES_AT_ONCE = 5_000
 
 #: White space beyond ASCII.
 _MORE_WHITE_SPACE = "[" + "".join(map(chr, [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])) + "]"
 _OPENS = byte_set(0x20, 0x0A)
-_PLAIN = re.compile(r" \S+")
 _TOTALS = ["n_a", "n_b", "n_groups", "n_links"]
 
-Group = tuple[list[int], list[int]]
+
+@lru_cache(1)
+def _byte_level_characters() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for.
+
+    Printable Latin-1 characters stand for themselves, and those from U+0100 on for all
+    other bytes in order.
+    """
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = sorted({*range(256)} - {*printable})
+    return {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
 def byte_level_values(entry: str) -> bytes:
-    """The bytes that an entry of a byte-level vocabulary stands for.
+    return bytes(map(_byte_level_characters().__getitem__, entry))
 
-    Printable Latin-1 characters stand for themselves, all other bytes in order for the
-    characters from U+0100 on.
-    """
-    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    others = [b for b in range(256) if b not in printable]
-    return bytes(others[ord(c) - 256] if ord(c) >= 256 else ord(c) for c in entry)
+
+def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Positions of all spans' members, one span after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+class Entries:
+    """Byte strings by number, kept end to end."""
+
+    def __init__(self, values: list[bytes]) -> None:
+        self.data = np.frombuffer(b"".join(values), np.uint8)
+        self.sizes = np.array([len(v) for v in values], np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def join(self, which: np.ndarray) -> np.ndarray:
+        return self.data[spans(self.starts[which], self.sizes[which])]
 
 
-def align(ids_a: list[int], ids_b: list[int], bytes_a: list[bytes], bytes_b: list[bytes]) -> list[Group]:
-    """Groups of tokens between the places where tokens of both sides end."""
-    groups, ahead, j, from_a, from_b = [], 0, 0, 0, 0
-    for i, a in enumerate(ids_a, 1):
-        ahead += len(bytes_a[a])
-        while ahead > 0:
-            ahead -= len(bytes_b[ids_b[j]])
-            j += 1
-        if ahead == 0:
-            groups.append((ids_a[from_a:i], ids_b[from_b:j]))
-            from_a, from_b = i, j
-    return groups
+class Tokens(NamedTuple):
+    """Token ids of consecutive pieces of text."""
+
+    ids: np.ndarray
+    piece: np.ndarray
+
+    @classmethod
+    def of(cls, parts: list[list[int]]) -> Tokens:
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+        return cls(np.fromiter(chain.from_iterable(parts), np.int64, int(sizes.sum())), np.repeat(np.arange(len(parts)), sizes))
+
+    def spell(self, entries: Entries, data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Per piece, whether its tokens' bytes are the piece itself."""
+        fits = np.bincount(self.piece, entries.sizes[self.ids], len(sizes)) == sizes
+        wrong = entries.join(self.ids[fits[self.piece]]) != data[np.repeat(fits, sizes)]
+        return fits & (np.bincount(np.repeat(np.arange(len(sizes)), sizes * fits)[wrong], minlength=len(sizes)) == 0)
+
+
+def group_tokens(a: Tokens, b: Tokens, bytes_a: Entries, bytes_b: Entries) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The group of every token of both sides, and the piece of every group.
+
+    Both sides must spell the same text. A group ends wherever tokens of both sides end.
+    """
+    ends_a, ends_b = np.cumsum(bytes_a.sizes[a.ids]), np.cumsum(bytes_b.sizes[b.ids])
+    last_a, last_b = (y[np.searchsorted(y, x)] == x if len(x) else np.zeros(0, bool) for x, y in ((ends_a, ends_b), (ends_b, ends_a)))
+    return np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b, a.piece[last_a]
+
+
+def link_groups(a: Tokens, b: Tokens, group_a: np.ndarray, group_b: np.ndarray, piece: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per piece and pair of ids, in order: the piece, the pair and how often it is linked."""
+    low = np.uint64(32)
+    (of_a, times_a), (of_b, times_b) = (_sum_sorted(g.astype(np.uint64) << low | t.ids.astype(np.uint64), np.ones(len(g), np.int64))
+                                        for g, t in ((group_a, a), (group_b, b)))
+    first_b = np.searchsorted(of_b >> low, np.arange(len(piece) + 1, dtype=np.uint64))
+    group = (of_a >> low).astype(np.int64)
+    many = first_b[group + 1] - first_b[group]
+    one, other = np.repeat(np.arange(len(of_a)), many), spans(first_b[group], many)
+    ids_a, ids_b = of_a & np.uint64((1 << 32) - 1), of_b & np.uint64((1 << 32) - 1)
+    dealt = (ids_a & np.uint64((1 << DEAL_BITS) - 1)) << np.uint64(ID_BITS - DEAL_BITS) | ids_a >> np.uint64(DEAL_BITS)
+    pairs = piece[group][one].astype(np.uint64) << np.uint64(2 * ID_BITS) | dealt[one] << np.uint64(ID_BITS) | ids_b[other]
+    pairs, links = _sum_sorted(pairs, times_a[one] * times_b[other])
+    return (pairs >> np.uint64(2 * ID_BITS)).astype(np.int64), pairs & np.uint64((1 << 2 * ID_BITS) - 1), links
 
 
 class Aligner:
@@ -85,71 +138,74 @@ class Aligner:
     def __init__(self, file_a: str, file_b: str) -> None:
         self.a, self.b = Tokenizer.from_file(file_a), SentencePieceProcessor(model_file=file_b)
         self.a.encode_special_tokens = True
-        self.bytes_a = [byte_level_values(self.a.id_to_token(i) or "") for i in range(self.a.get_vocab_size())]
-        pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        entries = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
+        self.bytes_a = Entries([byte_level_values(self.a.id_to_token(i) or "") for i in range(self.a.get_vocab_size())])
+        self.bytes_b = Entries([bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(entries)])
+        self.numbers = Entries([b"%d," % i for i in range(max(len(self.bytes_a.sizes), len(entries)))])
         settings = json.loads(self.a.to_str())
         split = settings["pre_tokenizer"] or {}
         self.cuts = split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"] and not settings["normalizer"] \
-            and not any(re.search("[^\\s▁][\n▁]", p) for p in pieces)
-        self.line_end = self.a.encode("\n", add_special_tokens=False).ids
+            and not any(re.search("[^\\s▁][\n▁]", p) for p in entries)
+        self.line_end = self.a.encode("\n", add_special_tokens=False).ids[0]
         self.after = len(self.b.encode("x"))
         self.known: dict[int, int] = {}
-        self.groups: list[bytes | None] = []
+        self.groups: list[bytes] = []
         self.totals, self.uses, self.sizes = np.zeros((0, 4), np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.pairs, self.links = np.zeros(0, np.uint64), np.zeros(0, np.int64)
 
-    def encode_a(self, texts: list[str]) -> list[list[int]]:
-        """Words after one space are encoded as lines of one text, which keeps their ids and is faster."""
-        plain = [_PLAIN.fullmatch(t) is not None for t in texts] if self.cuts and len(self.line_end) == 1 else [False] * len(texts)
-        lined: list[list[int]] = [[]]
-        for token in self.a.encode_batch_fast(["\n".join(t for t, p in zip(texts, plain, strict=True) if p)], add_special_tokens=False)[0].ids:
-            if token == self.line_end[0]:
-                lined.append([])
-            else:
-                lined[-1].append(token)
-        others = self.a.encode_batch_fast([t for t, p in zip(texts, plain, strict=True) if not p], add_special_tokens=False)
-        parts = {True: iter(lined), False: (e.ids for e in others)}
-        return [next(parts[p]) for p in plain]
-
-    def encode_b(self, texts: list[str]) -> list[list[int]]:
-        """Ids of texts inside a longer one; the tokenizer itself puts a space before each text."""
-        own = [t[0] == " " and len(t) > 1 for t in texts]
-        coded = self.b.encode([t[1:] if o else "x" + t for t, o in zip(texts, own, strict=True)], num_threads=1)
-        return [ids if o else ids[self.after:] for ids, o in zip(coded, own, strict=True)]
-
-    def learn(self, codes: list[int], pieces: list[bytes]) -> None:
-        """Align new pieces. Those whose bytes a tokenizer changes keep no groups."""
-        texts, totals, sizes, pairs, links = [p.decode() for p in pieces], [], [], [], []
-        for code, piece, ids_a, ids_b in zip(codes, pieces, self.encode_a(texts), self.encode_b(texts), strict=True):
-            self.known[code] = len(self.groups)
-            if b"".join([self.bytes_a[i] for i in ids_a]) != piece or b"".join([self.bytes_b[i] for i in ids_b]) != piece:
-                self.groups.append(None)
-                totals.append((0, 0, 0, 0))
-                sizes.append(0)
-                continue
-            groups = align(ids_a, ids_b, self.bytes_a, self.bytes_b)
-            found: dict[int, int] = {}
-            for of_a, of_b in groups:
-                counted = Counter(of_b).items() if len(of_b) > 1 else [(of_b[0], 1)]
-                for a, times in Counter(of_a).items() if len(of_a) > 1 else [(of_a[0], 1)]:
-                    head = ((a & ((1 << DEAL_BITS) - 1)) << (ID_BITS - DEAL_BITS) | a >> DEAL_BITS) << ID_BITS
-                    for b, more in counted:
-                        found[head | b] = found.get(head | b, 0) + times * more
-            self.groups.append(";".join([f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups]).encode())
-            totals.append((len(ids_a), len(ids_b), len(groups), sum(found.values())))
-            sizes.append(len(found))
-            pairs.extend(found)
-            links.extend(found.values())
-        self.totals = np.concatenate([self.totals, np.array(totals, np.int64).reshape(-1, 4)])
-        self.sizes = np.concatenate([self.sizes, np.array(sizes, np.int64)])
-        self.uses = np.concatenate([self.uses, np.zeros(len(sizes), np.int64)])
-        self.pairs = np.concatenate([self.pairs, np.array(pairs, np.uint64)])
-        self.links = np.concatenate([self.links, np.array(links, np.int64)])
+    def encode(self, words: list[str], others: list[str]) -> tuple[Tokens, Tokens]:
+        """Tokens of both sides for words after one space, then for other pieces.
+
+        As lines of one text, words keep their ids, and one call encodes thousands. The other
+        tokenizer puts a space before each text by itself, so a piece that starts without
+        one follows a letter, whose tokens go.
+        """
+        ids, piece = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for at in range(0, len(words), LINES_AT_ONCE):
+            found = np.array(self.a.encode_batch_fast([" " + "\n ".join(words[at:at + LINES_AT_ONCE])], add_special_tokens=False)[0].ids, np.int64)
+            ends = found == self.line_end
+            ids.append(found[~ends])
+            piece.append(at + np.cumsum(ends)[~ends])
+        rest = Tokens.of([e.ids for e in self.a.encode_batch_fast(others, add_special_tokens=False)])
+        own = [t[0] == " " and len(t) > 1 for t in others]
+        coded = self.b.encode([*words, *[t[1:] if o else "x" + t for t, o in zip(others, own, strict=True)]], num_threads=1)
+        for i, o in enumerate(own, len(words)):
+            coded[i] = coded[i] if o else coded[i][self.after:]
+        return Tokens(np.concatenate([*ids, rest.ids]), np.concatenate([*piece, rest.piece + len(words)])), Tokens.of(coded)
+
+    def learn(self, codes: np.ndarray, data: np.ndarray, begins: np.ndarray, ends: np.ndarray, is_word: np.ndarray) -> None:
+        """Align new pieces. Those whose bytes a tokenizer changes have no tokens."""
+        order = np.argsort(~is_word, kind="stable")
+        codes, begins, sizes, n = codes[order], begins[order], (ends - begins)[order], len(codes)
+        text = data[spans(begins, sizes)]
+        parts = [text[x:y].tobytes().decode() for x, y in zip((np.cumsum(sizes) - sizes).tolist(), np.cumsum(sizes).tolist(), strict=True)]
+        words = int(is_word.sum())
+        a, b = self.encode([p[1:] for p in parts[:words]], parts[words:])
+        whole = a.spell(self.bytes_a, text, sizes) & b.spell(self.bytes_b, text, sizes)
+        a, b = (Tokens(t.ids[whole[t.piece]], t.piece[whole[t.piece]]) for t in (a, b))
+        group_a, group_b, piece = group_tokens(a, b, self.bytes_a, self.bytes_b)
+        linked, pairs, links = link_groups(a, b, group_a, group_b, piece)
+
+        sides = np.concatenate([2 * group_a, 2 * group_b + 1])
+        order = np.argsort(sides, kind="stable")
+        sides, ids = sides[order], np.concatenate([a.ids, b.ids])[order]
+        listed, after = self.numbers.join(ids), np.cumsum(self.numbers.sizes[ids])
+        last = np.append(sides[1:] != sides[:-1], True)[:len(sides)]
+        listed[after[last] - 1] = np.where(sides[last] % 2, ord(";"), ord("|"))
+        stops = np.cumsum(np.bincount(piece[sides // 2], self.numbers.sizes[ids], n).astype(np.int64)).tolist()
+        listed = listed.tobytes()
+
+        self.known.update(zip(codes.tolist(), range(len(self.groups), len(self.groups) + n), strict=True))
+        self.groups += [listed[x:max(x, y - 1)] for x, y in zip([0, *stops], stops, strict=False)]
+        totals = [np.bincount(p, w, n).astype(np.int64) for p, w in ((a.piece, None), (b.piece, None), (piece, None), (linked, links))]
+        self.totals = np.concatenate([self.totals, np.stack(totals, axis=1)])
+        self.sizes = np.concatenate([self.sizes, np.bincount(linked, minlength=n)])
+        self.uses = np.concatenate([self.uses, np.zeros(n, np.int64)])
+        self.pairs, self.links = np.concatenate([self.pairs, pairs]), np.concatenate([self.links, links])
 
     def forget_rare(self) -> None:
         """Once too many pieces are known, keep only those met again since the last time."""
-        if len(self.groups) <= KNOWN_PIECES and sum(map(len, filter(None, self.groups))) <= KNOWN_BYTES:
+        if len(self.groups) <= KNOWN_PIECES and sum(map(len, self.groups)) <= KNOWN_BYTES:
             return
         keep = self.uses > 1
         keep[np.cumsum(keep) > KNOWN_PIECES // 2] = False
@@ -170,19 +226,21 @@ class Aligner:
             starts[offsets[t]:offsets[t + 1]] = False
         starts[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
         begins = np.flatnonzero(starts)
-        ends = np.append(begins[1:], len(data))[:len(begins)]
+        ends, first = np.append(begins[1:], len(data))[:len(begins)], np.searchsorted(begins, offsets)
         codes = span_hashes(data, begins, ends)
         order = np.argsort(codes, kind="stable")
-        first = np.append(True, codes[order][1:] != codes[order][:-1])[:len(order)]
-        distinct = codes[order[first]].tolist()
-        new = [k for k, code in enumerate(distinct) if code not in self.known]
-        if new:
-            at = order[first][new]
-            self.learn([distinct[k] for k in new], [data[x:y].tobytes() for x, y in zip(begins[at], ends[at], strict=True)])
+        one = np.append(True, codes[order][1:] != codes[order][:-1])[:len(order)]
+        distinct = codes[order[one]]
+        new = np.fromiter((code not in self.known for code in distinct.tolist()), bool, len(distinct))
+        if new.any():
+            at = order[one][new]
+            spaces = np.concatenate([[0], np.cumsum(~NOT_SPACE[data])])
+            is_word = (spaces[ends[at]] - spaces[begins[at]] == 1) & (data[begins[at]] == 0x20) & (ends[at] - begins[at] > 1)
+            self.learn(distinct[new], data, begins[at], ends[at], is_word & ~uncut[np.searchsorted(first, at, "right") - 1])
         which = np.empty(len(codes), np.int64)
-        which[order] = np.array([self.known[code] for code in distinct], np.int64)[np.cumsum(first) - 1]
+        which[order] = np.fromiter(map(self.known.__getitem__, distinct.tolist()), np.int64, len(distinct))[np.cumsum(one) - 1]
         self.uses += np.bincount(which, minlength=len(self.uses))
-        return which, np.searchsorted(begins, offsets)
+        return which, first
 
 
 def pack(keys: np.ndarray, links: np.ndarray) -> bytes:
@@ -247,7 +305,7 @@ def _records(file_a: str, file_b: str):
                 met, times = _sum_sorted(text[use].astype(np.uint64) << np.uint64(32) | which[use].astype(np.uint64), np.ones(int(use.sum()), np.int64))
                 piece, place = (met & np.uint64(0xFFFFFFFF)).astype(np.int64), (met >> np.uint64(32)) + np.uint64(docs)
                 size = aligner.sizes[piece]
-                take = np.repeat((np.cumsum(aligner.sizes) - aligner.sizes)[piece] - np.cumsum(size) + size, size) + np.arange(size.sum())
+                take = spans((np.cumsum(aligner.sizes) - aligner.sizes)[piece], size)
                 keys.append(aligner.pairs[take] << np.uint64(DOC_BITS) | np.repeat(place, size))
                 links.append(aligner.links[take] * np.repeat(times, size))
                 held, docs = held + len(take), docs + len(texts)
