@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what the descriptive statistics return."""
 
+from spark_insights.plans.measures.missing import MEASURES
+
 MEASURES_CTE = """
 m AS (
     SELECT 'bookings.months_as_member' AS measure, CAST(months_as_member AS DOUBLE) AS value FROM bookings
@@ -93,3 +95,14 @@ EVENT_TYPE_COUNTS_SQL = """
 SELECT event_type, count(*) AS count, count(*) / sum(count(*)) OVER () AS share
 FROM events WHERE event_type IS NOT NULL GROUP BY event_type
 """
+
+MISSING_VALUE_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{table}.{c}' AS measure, count(*) AS n_rows,
+       count(*) FILTER (WHERE {c} IS NULL) AS n_null,
+       count(*) FILTER (WHERE isnan({c}::DOUBLE)) AS n_nan,
+       count(*) FILTER (WHERE isinf({c}::DOUBLE)) AS n_infinite,
+       min({c}::DOUBLE) FILTER (WHERE isfinite({c}::DOUBLE)) AS min,
+       max({c}::DOUBLE) FILTER (WHERE isfinite({c}::DOUBLE)) AS max,
+       avg({c}::DOUBLE) FILTER (WHERE isfinite({c}::DOUBLE)) AS mean,
+       avg(CASE WHEN isfinite({c}::DOUBLE) THEN {c}::DOUBLE ELSE 0 END) AS mean_filled
+FROM {table}""" for table, columns in MEASURES.items() for c in columns)

@@ -19,30 +19,28 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spark_insights.functions import uniform_hash
-from spark_insights.plans.risk.records import FEATURES, LABELS, conform_wide, validate
+from spark_insights.operators.sampling import split
+from spark_insights.plans.risk.records import FEATURES, conform_wide, validate
 from spark_insights.session import cut_lineage, scratch_path
 from spark_insights.sources.tables import read_table
 
 SEED = 42
 HOLDOUT_SHARE = 0.2
-U_RANGE = float(1 << 52)
 
 
 def labelled_frame(valid: DataFrame, seed: int = SEED) -> DataFrame:
-    """Conformed features with label, a holdout flag per distinct payload, and a flag for the
-    first copy of each resubmitted payload (so it trains once)."""
+    """Conformed features with label, a holdout flag for an exact fifth of the labelled payloads,
+    and a flag for the first copy of each resubmitted payload (so it trains once)."""
     label = F.when(F.col("Cath") == "CAD", 1.0).when(F.col("Cath") == "Normal", 0.0)
-    wide = conform_wide(valid).join(
-        valid.select("request_id", "payload", label.alias("label")), "request_id")
-    draw = uniform_hash(seed, F.md5("payload")) / U_RANGE
-    # The first request of each payload, by a partial minimum per payload digest: a payload
-    # resubmitted very often is one counter per task, and its join side is split by
-    # adaptive skew handling instead of sorted whole in one task.
-    firsts = valid.groupBy(F.md5("payload").alias("__digest")).agg(F.min("request_id").alias("__first"))
-    flagged = wide.withColumn("__digest", F.md5("payload")).join(firsts, "__digest", "left")
-    return flagged.withColumn("holdout", (F.col("label").isNotNull() & (draw < HOLDOUT_SHARE)).cast("int")) \
-        .withColumn("first_copy", F.col("request_id") == F.col("__first")).drop("__digest", "__first")
+    known = valid.select("request_id", F.sha2("payload", 256).alias("__digest"), label.alias("label"))
+    # One row per payload, by partial aggregates: a payload resubmitted very often is one
+    # counter per task, and its join side is split by adaptive skew handling.
+    payloads = known.groupBy("__digest").agg(F.min("request_id").alias("__first"), F.max("label").alias("__label"))
+    drawn = split(payloads.where("__label is not null").select("__digest"), "__digest", seed, HOLDOUT_SHARE)
+    held = drawn.where("split = 'test'").select("__digest", F.lit(1).alias("holdout"))
+    flagged = known.join(payloads.join(held, "__digest", "left"), "__digest").select(
+        "request_id", "label", F.coalesce("holdout", F.lit(0)).alias("holdout"), (F.col("request_id") == F.col("__first")).alias("first_copy"))
+    return conform_wide(valid).join(flagged, "request_id")
 
 
 def fit_risk_model(frame: DataFrame, seed: int = SEED):
