@@ -126,3 +126,22 @@ SELECT tp, fp, fn, precision, recall,
        recall AS accuracy
 FROM r
 """
+
+DATABASE_SCHEMA_TEXT_SQL = """
+WITH cols AS (
+    SELECT DISTINCT ON (db_name, table_name, position) * FROM schema_columns WHERE NOT starts_with(table_name, 'sqlite_')),
+tables AS (
+    SELECT db_name, table_name, arg_max(col_name, position) AS last_column, min(col_name) FILTER (WHERE pk = 1) AS key,
+           string_agg('    ' || col_name || ' ' || CASE WHEN coalesce(col_type, '') = '' THEN 'any' ELSE col_type END, ',' || chr(10) ORDER BY position) AS lines,
+           string_agg(col_name, ', ' ORDER BY pk) FILTER (WHERE pk > 0) AS keys
+    FROM cols GROUP BY ALL),
+linked AS (
+    SELECT *, lag(table_name) OVER w AS to_table, lag(key) OVER w AS to_column FROM tables WINDOW w AS (PARTITION BY db_name ORDER BY table_name)),
+texts AS (
+    SELECT db_name, table_name, 'CREATE TABLE ' || table_name || ' (' || chr(10) || lines
+        || coalesce(',' || chr(10) || '    primary key (' || keys || ')', '')
+        || coalesce(',' || chr(10) || '    foreign key (' || last_column || ') references ' || to_table || '(' || to_column || ')', '')
+        || chr(10) || ')' AS body
+    FROM linked)
+SELECT db_name, count(*)::INT AS n_tables, string_agg(body, chr(10) || chr(10) ORDER BY table_name) AS schema_text FROM texts GROUP BY db_name
+"""
