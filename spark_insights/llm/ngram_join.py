@@ -7,7 +7,8 @@ prefix n-gram are compared by what these three rule out; only the rest is expand
 members, whose full sets then decide.
 
 Most documents resemble no other. Counting a fixed part of the n-grams over all documents
-proves that for nearly all of them, so that only the rest ever needs full sets in a shuffle.
+proves that for most of them, and counting all n-grams of the rest for nearly all others, so
+that few full sets are ever joined.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from spark_insights.llm.storage import discard, materialise
 from spark_insights.llm.words import find_words, mix, slices, span_hashes, text_bytes
 
 #: One n-gram in so many is counted to prove documents unlike all others.
-COUNTED = 4
+COUNTED = 2
 
 
 def ngram_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -80,11 +81,15 @@ def _few_unshared(unshared: F.Column, n: F.Column, percent: int) -> F.Column:
     return (100 + percent) * unshared <= (100 - percent) * n
 
 
-def _candidates(counted: DataFrame, names: DataFrame, percent: int) -> DataFrame:
-    """Sets that may resemble another one: too few of their counted n-grams are theirs alone."""
+def _own(counted: DataFrame) -> DataFrame:
+    """How many of the listed n-grams of each set no other set holds."""
     owners = counted.select("name", F.explode("grams").alias("gram")).groupBy("gram").agg(F.min("name").alias("name"), F.max("name").alias("other"))
-    own = owners.where("name = other").groupBy("name").agg(F.count("*").alias("own"))
-    return names.join(own, "name", "left").where(F.coalesce("own", F.lit(0)) < _prefix(F.col("n"), percent)).select("name", "id")
+    return owners.where("name = other").groupBy("name").agg(F.count("*").alias("own"))
+
+
+def _candidates(names: DataFrame, own: DataFrame, percent: int) -> DataFrame:
+    """Sets that may resemble another one: too few n-grams are known to be theirs alone."""
+    return names.join(own, "name", "left").withColumn("own", F.coalesce("own", F.lit(0))).where(F.col("own") < _prefix(F.col("n"), percent))
 
 
 def _groups(sets: DataFrame, percent: int) -> DataFrame:
@@ -127,18 +132,31 @@ def _near_centre(members: DataFrame, percent: int) -> DataFrame:
 def _across(members: DataFrame, percent: int) -> DataFrame:
     """All pairs ``(a, b)`` of differently labelled sets that may still be similar enough.
 
-    Groups, here of one label each, are paired first. Members then also need parities that
-    leave room for a link.
+    Groups, here of one label each, are paired first: by sizes, own n-grams, and the parities
+    in which all members agree. Members then need parities of their own that leave room.
     """
-    groups = members.groupBy("group", "label").agg(F.first("n").alias("n"), F.first("own").alias("own"), F.first("prefix").alias("prefix"))
-    posted = groups.select(F.explode("prefix").alias("gram"), F.struct("label", "group", "n", "own").alias("x"))
+    parity = [F.col("parities")[i] for i in range(PARITIES)]
+    groups = members.groupBy("group", "label").agg(
+        F.first("n").alias("n"), F.first("own").alias("own"), F.first("prefix").alias("prefix"),
+        F.array(*map(F.bit_and, parity)).alias("all"), F.array(*map(F.bit_or, parity)).alias("any"))
+    posted = groups.select(F.explode("prefix").alias("gram"), F.struct("label", "group", "n", "own", "all", "any").alias("x"))
     apart = posted.groupBy("gram").agg(F.min("x.label").alias("low"), F.max("x.label").alias("high")).where("low < high").select("gram")
     posted = materialise(posted.join(apart, "gram"), "posted-groups")
-    pairs = posted.join(posted.select("gram", F.col("x").alias("y")), "gram") \
-        .where((F.col("x.label") < F.col("y.label")) & _may_match("x", "y", percent)).select("x", "y").distinct()
-    sides = [members.select(F.struct("label", "group", "n", "own").alias(s), F.struct("name", "n", "parities").alias(f"of_{s}")) for s in ("x", "y")]
-    unshared = sum(F.bit_count(F.col("of_x.parities")[i].bitwiseXOR(F.col("of_y.parities")[i])) for i in range(PARITIES))
-    return pairs.join(sides[0], "x").join(sides[1], "y").where(_few_unshared(unshared, F.col("of_x.n") + F.col("of_y.n"), percent)) \
+
+    def differ(x_all: str, x_any: str, y_all: str, y_any: str) -> F.Column:
+        """Parities that are sure to differ, where ``all`` or none (not ``any``) of a side's members have them."""
+        sides = [[F.col(a)[i].bitwiseAND(F.bitwise_not(F.col(b)[i])) for i in range(PARITIES)] for a, b in ((x_all, y_any), (y_all, x_any))]
+        return sum(F.bit_count(a.bitwiseOR(b)) for a, b in zip(*sides, strict=True))
+
+    close = _may_match("x", "y", percent) & _few_unshared(differ("x.all", "x.any", "y.all", "y.any"), F.col("x.n") + F.col("y.n"), percent)
+    pairs = posted.join(posted.select("gram", F.col("x").alias("y")), "gram").where((F.col("x.label") < F.col("y.label")) & close) \
+        .select("x", "y").distinct()
+    sides = [members.select(F.struct("label", "group").alias(s), F.struct("name", "n", "parities").alias(f"of_{s}")) for s in ("x", "y")]
+    pairs = pairs.select(F.struct("x.label", "x.group").alias("x"), F.struct("y.label", "y.group").alias("y"), F.col("y").alias("to"))
+    one = pairs.join(sides[0], "x").where(
+        _few_unshared(differ("of_x.parities", "of_x.parities", "to.all", "to.any"), F.col("of_x.n") + F.col("to.n"), percent)).select("y", "of_x")
+    unshared = differ("of_x.parities", "of_x.parities", "of_y.parities", "of_y.parities")
+    return one.join(sides[1], "y").where(_few_unshared(unshared, F.col("of_x.n") + F.col("of_y.n"), percent)) \
         .select(F.col("of_x.name").alias("a"), F.col("of_y.name").alias("b"))
 
 
@@ -157,10 +175,15 @@ def ngram_join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     counted = materialise(docs.mapInArrow(_sets(words, False), "id long, n long, name long, grams array<long>"), "counted-ngrams")
     filled = counted.where("n > 0 and id is not null")
     names = materialise(filled.groupBy("name").agg(F.min("id").alias("id"), F.first("n").alias("n")), "set-names")
-    chosen = materialise(_candidates(filled, names, percent), "candidates")
+    chosen = materialise(_candidates(names, _own(filled), percent), "candidates")
     whole = docs.join(chosen.select("id"), "id", "left_semi").mapInArrow(
         _sets(words, True), "id long, n long, name long, grams array<long>, parities array<long>")
-    sets = materialise(whole.join(chosen, ["id", "name"]).dropDuplicates(["name"]), "ngram-sets")
+    likely = materialise(whole.join(chosen.select("id", "name"), ["id", "name"]), "likely-sets")
+    others = likely.select("name", F.filter("grams", lambda gram: gram % COUNTED != 0).alias("grams"))
+    own = _own(others).unionByName(chosen.select("name", "own")).groupBy("name").agg(F.sum("own").alias("own"))
+    left = _candidates(chosen.drop("own"), own, percent).select("name")
+    sets = materialise(likely.join(left, "name", "left_semi").dropDuplicates(["name"]), "ngram-sets")
+    discard(likely)
     members = materialise(_groups(sets, percent).join(sets.select("name", "parities"), "name"), "group-members")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
