@@ -13,6 +13,7 @@ one copy on any file system. File names ascend with the document ids.
 from __future__ import annotations
 
 import json
+import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -44,16 +45,17 @@ class Encoder:
 
     A byte-level tokenizer never joins a character to white space after it, nor a letter to
     a mark after it, so a text may be cut there and gives the same ids. Texts with white space
-    beyond ASCII, and all texts if the tokenizer is of another kind, are encoded uncut.
+    beyond ASCII or names of added tokens, and all texts if the tokenizer is of another kind, are
+    encoded uncut.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
         settings = json.loads(self.tokenizer.to_str())
         split = settings["pre_tokenizer"] or {}
         self.cuts = split.get("type") == "ByteLevel" and not split["add_prefix_space"] and split["use_regex"] \
             and not settings["normalizer"]
+        self.uncut = "|".join([_MORE_WHITE_SPACE, *(re.escape(t["content"]) for t in settings["added_tokens"])])
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.new_line = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
         self.forget()
@@ -61,7 +63,7 @@ class Encoder:
     def pieces(self, texts: pa.Array, data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray]:
         starts = ~NOT_SPACE[data]
         starts[1:] = starts[1:] & NOT_SPACE[data[:-1]] | _MARKS[data[1:]] & _LETTERS[data[:-1]]
-        uncut = pc.fill_null(pc.match_substring_regex(texts, _MORE_WHITE_SPACE), False).to_numpy(zero_copy_only=False) | (not self.cuts)
+        uncut = pc.fill_null(pc.match_substring_regex(texts, self.uncut), False).to_numpy(zero_copy_only=False) | (not self.cuts)
         for t in np.flatnonzero(uncut):
             starts[offsets[t]:offsets[t + 1]] = False
         starts[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
