@@ -1,7 +1,7 @@
 """Evaluation over prediction tables: curves, areas, reports and errors.
 
 Curves are built from counts per distinct score. Cumulative counts use a ranged
-running sum (equal-width score buckets with offsets from a small bucket-total table), so the
+running sum (ranges of equally many scores, with offsets from a small table of totals), so the
 number of distinct scores never has to fit in one task. Areas use the per-score counts
 directly: the trapezoid between two consecutive curve points depends only on the
 cumulative counts before and after one score.
@@ -14,8 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-N_BUCKETS = 256
-
+from spark_insights.operators.relational import in_ranges
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -26,20 +25,16 @@ def score_counts(df: DataFrame, label, score) -> DataFrame:
     counts = df.select(_col(score).cast("double").alias("t"), _col(label).cast("int").alias("y")) \
         .where(F.col("t").isNotNull() & F.col("y").isNotNull()) \
         .groupBy("t").agg(F.count_if(F.col("y") == 1).alias("pos"), F.count_if(F.col("y") != 1).alias("neg"))
-    lo, hi = counts.select(F.min("t")).scalar(), counts.select(F.max("t")).scalar()
-    width = hi - lo
-    bucket = F.when(width > 0, F.least(F.floor((F.col("t") - lo) / width * N_BUCKETS), F.lit(N_BUCKETS - 1)))
-    bucketed = counts.withColumn("__b", F.coalesce(bucket, F.lit(0)).cast("int"))
-    totals = bucketed.groupBy("__b").agg(F.sum("pos").alias("__p"), F.sum("neg").alias("__q"))
-    prior = Window.orderBy(F.col("__b").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("__b", F.coalesce(F.sum("__p").over(prior), F.lit(0)).alias("__op"),
+    counts = in_ranges(counts, ["t"])
+    totals = counts.groupBy("__range").agg(F.sum("pos").alias("__p"), F.sum("neg").alias("__q"))
+    prior = Window.orderBy(F.col("__range").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("__range", F.coalesce(F.sum("__p").over(prior), F.lit(0)).alias("__op"),
                             F.coalesce(F.sum("__q").over(prior), F.lit(0)).alias("__oq"))
-    inside = Window.partitionBy("__b").orderBy(F.col("t").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    out = bucketed.join(offsets, "__b", "inner").select(
+    inside = Window.partitionBy("__range").orderBy(F.col("t").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    return counts.join(offsets, "__range", "inner").select(
         "t", "pos", "neg",
         (F.col("__op") + F.coalesce(F.sum("pos").over(inside), F.lit(0))).alias("pos_above"),
         (F.col("__oq") + F.coalesce(F.sum("neg").over(inside), F.lit(0))).alias("neg_above"))
-    return out
 
 
 def roc_curve(df: DataFrame, label, score) -> DataFrame:

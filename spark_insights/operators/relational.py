@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spark_insights.session import cut_lineage
+
 
 def _cols(names) -> list:
     return [names] if isinstance(names, (str, Column)) else list(names)
@@ -84,3 +86,26 @@ def sequential_ids(df: DataFrame, order_by: Sequence[Column], start, name: str =
     return sorted_df.join(offsets, "__pid").withColumn(
         name, (F.lit(start) + F.col("__off") + F.row_number().over(within)).cast("bigint")) \
         .drop("__pid", "__off")
+
+
+#: Tables of at most this many groups are broadcast to the groups' rows.
+FEW_GROUPS = 100_000
+
+
+def broadcast_if_few(per_group: DataFrame) -> DataFrame:
+    """``per_group`` computed once, and broadcast in joins unless it has over ``FEW_GROUPS`` rows.
+
+    Rows then meet their group's values where they are. With few groups, exchanging them by
+    group would send most rows to a few tasks.
+    """
+    per_group = cut_lineage(per_group)
+    return F.broadcast(per_group) if per_group.count() <= FEW_GROUPS else per_group
+
+
+def in_ranges(df: DataFrame, keys: Sequence[str], name: str = "__range") -> DataFrame:
+    """Rows cut into ranges of ``keys`` that hold about equally many, numbered in order by ``name``.
+
+    There are as many ranges as the shuffle has partitions. The result is written once, since
+    sampling the ranges again could number them otherwise.
+    """
+    return cut_lineage(df.repartitionByRange(*keys).withColumn(name, F.spark_partition_id()))

@@ -4,8 +4,8 @@ Statistics are computed for many measures at once: wide inputs are unpivoted to
 ``(measure, value)`` and aggregated with one ``groupBy("measure")``. Quantiles are
 exact (linear interpolation between order statistics, as in most statistics
 packages) but never hold a group's values in one task: distinct values are counted,
-cut into value-range buckets at approximate quantiles, and ranked inside buckets
-with offsets from the small table of bucket totals.
+cut into ranges of about equal size, and ranked inside ranges with offsets from the
+small table of range totals.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-N_RANK_BUCKETS = 256
+from spark_insights.operators.relational import broadcast_if_few, in_ranges
 
 
 def long_measures(df: DataFrame, columns: dict[str, Column | str], keep: Sequence[str] = ()) -> DataFrame:
@@ -28,7 +28,7 @@ def long_measures(df: DataFrame, columns: dict[str, Column | str], keep: Sequenc
 
 
 def value_ranks(df: DataFrame, by: Sequence[str], value: str = "value") -> DataFrame:
-    """Distinct values per group with ``cnt`` and cumulative counts ``before`` and ``upto``.
+    """Distinct values per group with ``cnt``, cumulative counts ``before`` and ``upto``, and the group's ``total``.
 
     Rows with equal values collapse to one row first; a value's rows occupy the 0-based
     ranks ``before .. upto - 1`` of its group's sorted values.
@@ -37,17 +37,16 @@ def value_ranks(df: DataFrame, by: Sequence[str], value: str = "value") -> DataF
     if not by:
         return value_ranks(df.withColumn("__all", F.lit(0)), ["__all"], value).drop("__all")
     counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("cnt"))
-    fractions = F.array(*[F.lit(i / N_RANK_BUCKETS) for i in range(1, N_RANK_BUCKETS)])
-    cuts = counts.groupBy(*by).agg(F.percentile_approx(value, fractions, 10000).alias("__cuts"))
-    bucketed = counts.join(cuts, by, "inner") \
-        .withColumn("__b", F.size(F.filter("__cuts", lambda c: c < F.col(value)))).drop("__cuts")
-    totals = bucketed.groupBy(*by, "__b").agg(F.sum("cnt").alias("__t"))
-    prior = Window.partitionBy(*by).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*by, "__b", F.coalesce(F.sum("__t").over(prior), F.lit(0)).alias("__off"))
-    inside = Window.partitionBy(*by, "__b").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = bucketed.join(offsets, [*by, "__b"], "inner")
+    counts = in_ranges(counts, [*by, value])
+    totals = counts.groupBy(*by, "__range").agg(F.sum("cnt").alias("__t"))
+    group = Window.partitionBy(*by)
+    prior = group.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*by, "__range", F.coalesce(F.sum("__t").over(prior), F.lit(0)).alias("__off"),
+                            F.sum("__t").over(group).alias("total"))
+    inside = Window.partitionBy(*by, "__range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     upto = F.col("__off") + F.sum("cnt").over(inside)
-    return ranked.select(*by, value, "cnt", (upto - F.col("cnt")).alias("before"), upto.alias("upto"))
+    return counts.join(offsets, [*by, "__range"], "inner") \
+        .select(*by, value, "cnt", (upto - F.col("cnt")).alias("before"), upto.alias("upto"), "total")
 
 
 def exact_quantiles(df: DataFrame, by: Sequence[str], qs: Sequence[float], value: str = "value",
@@ -57,18 +56,21 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], qs: Sequence[float], value
     names = list(names or [f"q{int(q * 100)}" for q in qs])
     if not by:
         return exact_quantiles(df.withColumn("__all", F.lit(0)), ["__all"], qs, value, names).drop("__all")
-    ranks = value_ranks(df, by, value)
-    sized = ranks.join(ranks.groupBy(*by).agg(F.sum("cnt").alias("__n")), by, "inner")
+    return ranked_quantiles(value_ranks(df, by, value), by, qs, value, names)
+
+
+def ranked_quantiles(ranks: DataFrame, by: Sequence[str], qs: Sequence[float], value: str, names: Sequence[str]) -> DataFrame:
+    """As ``exact_quantiles``, from the result of ``value_ranks``."""
     aggs = []
     for q, name in zip(qs, names):
-        pos = (F.col("__n") - 1) * F.lit(float(q))
+        pos = (F.col("total") - 1) * F.lit(float(q))
         lo, hi = F.floor(pos), F.ceil(pos)
         at_lo = (F.col("before") <= lo) & (lo < F.col("upto"))
         at_hi = (F.col("before") <= hi) & (hi < F.col("upto"))
         aggs += [F.max(F.when(at_lo, F.col(value))).alias(f"__lo_{name}"),
                  F.max(F.when(at_hi, F.col(value))).alias(f"__hi_{name}"),
                  F.max(pos - lo).alias(f"__f_{name}")]
-    agg = sized.groupBy(*by).agg(*aggs)
+    agg = ranks.groupBy(*by).agg(*aggs)
     return agg.select(*by, *[(F.col(f"__lo_{m}") + F.col(f"__f_{m}") * (F.col(f"__hi_{m}") - F.col(f"__lo_{m}")))
                              .alias(m) for m in names])
 
@@ -104,42 +106,37 @@ def central_tendency(long_df: DataFrame, by: str = "measure") -> DataFrame:
         by, "mean", "median", F.when(F.col("mean") != 0, F.col("median") / F.col("mean")).alias("ratio"), "sd_pop")
 
 
-def iqr_outliers(long_df: DataFrame, k: float = 1.5, by: str = "measure") -> DataFrame:
-    """Quartiles, fences at ``k * IQR``, values strictly outside, and the whisker ends."""
-    qs = exact_quantiles(long_df, [by], [0.25, 0.75], names=["q1", "q3"]).select(
-        by, "q1", "q3", (F.col("q3") - F.col("q1")).alias("iqr"))
-    fences = qs.select("*", (F.col("q1") - k * F.col("iqr")).alias("lower"),
-                       (F.col("q3") + k * F.col("iqr")).alias("upper"))
-    vals = long_df.where(F.col("value").isNotNull()).join(fences, by, "inner")
+def _box(long_df: DataFrame, k: float, by: str) -> DataFrame:
+    """Quartiles, fences, counts outside and whisker ends, all from one table of distinct values."""
+    ranks = value_ranks(long_df, [by])
+    fences = broadcast_if_few(ranked_quantiles(ranks, [by], [0.25, 0.5, 0.75], "value", ["q1", "median", "q3"])
+                              .withColumn("iqr", F.col("q3") - F.col("q1"))
+                              .withColumn("lower", F.col("q1") - k * F.col("iqr"))
+                              .withColumn("upper", F.col("q3") + k * F.col("iqr")))
     outside = (F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper"))
-    agg = vals.groupBy(by).agg(
-        F.count_if(outside).alias("n_out"), F.count(F.lit(1)).alias("__n"),
+    agg = ranks.join(fences, by).groupBy(by).agg(
+        F.sum(F.when(outside, F.col("cnt")).otherwise(0)).alias("n_out"), F.sum("cnt").alias("__n"),
         F.min(F.when(~outside, F.col("value"))).alias("whisker_lo"),
         F.max(F.when(~outside, F.col("value"))).alias("whisker_hi"))
-    return fences.join(agg, by, "inner").select(
+    return agg.join(fences, by)
+
+
+def iqr_outliers(long_df: DataFrame, k: float = 1.5, by: str = "measure") -> DataFrame:
+    """Quartiles, fences at ``k * IQR``, values strictly outside, and the whisker ends."""
+    return _box(long_df, k, by).select(
         by, "q1", "q3", "iqr", "lower", "upper", "n_out",
         (F.lit(100.0) * F.col("n_out") / F.col("__n")).alias("pct_out"), "whisker_lo", "whisker_hi")
 
 
 def shape_moments(long_df: DataFrame, by: str = "measure") -> DataFrame:
-    """Population skewness and bias-corrected skewness and excess kurtosis.
-
-    Central moments come from one pass of power sums around a per-group mean computed
-    first, which is numerically safer than raw power sums.
-    """
-    vals = long_df.where(F.col("value").isNotNull())
-    means = vals.groupBy(by).agg(F.avg("value").alias("__mu"))
-    d = F.col("value") - F.col("__mu")
-    m = vals.join(means, by, "inner").groupBy(by).agg(
-        F.count(F.lit(1)).alias("n"), F.avg(d * d).alias("m2"), F.avg(d * d * d).alias("m3"),
-        F.avg(d * d * d * d).alias("m4"))
+    """Population skewness and bias-corrected skewness and excess kurtosis, in one aggregate."""
+    m = long_df.where(F.col("value").isNotNull()).groupBy(by).agg(
+        F.count(F.lit(1)).alias("n"), F.skewness("value").alias("g1"), F.kurtosis("value").alias("g2"))
     n = F.col("n").cast("double")
-    ok = F.col("m2") > 0
-    g1 = F.when(ok, F.col("m3") / F.pow("m2", 1.5))
-    g2 = F.when(ok, F.col("m4") / (F.col("m2") * F.col("m2")) - 3.0)
+    g1, g2 = F.col("g1"), F.col("g2")
     return m.select(
         by, "n",
-        F.when(F.col("n") >= 1, g1).alias("skew_pop"),
+        g1.alias("skew_pop"),
         F.when(F.col("n") >= 3, g1 * F.sqrt(n * (n - 1)) / (n - 2)).alias("skew"),
         F.when(F.col("n") >= 4, (n - 1) * ((n + 1) * g2 + 6) / ((n - 2) * (n - 3))).alias("kurtosis"))
 
@@ -223,7 +220,7 @@ def gaussian_kde_on_grid(df: DataFrame, by: str, value: str, points: int) -> Dat
     bw = v.groupBy(by).agg(
         (F.stddev_samp("x") * F.pow(F.count(F.lit(1)).cast("double"), -0.2)).alias("h"))
     lo, hi = v.select(F.min("x")).scalar(), v.select(F.max("x")).scalar()
-    xs = v.join(bw, by, "inner").select(by, "x", "h", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"))
+    xs = v.join(broadcast_if_few(bw), by, "inner").select(by, "x", "h", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"))
     gx = lo + (hi - lo) * F.col("i") / F.lit(float(points - 1))
     contrib = xs.select(
         by, "i", gx.alias("gx"),
@@ -249,7 +246,5 @@ def box_summary(df: DataFrame, value: str, by: str, k: float = 1.5) -> DataFrame
     values inside the ``k * IQR`` fences), interpolated quartiles and median, and the count
     of values outside the fences."""
     long = df.select(F.col(by).alias("group"), F.col(value).cast("double").alias("value"))
-    box = iqr_outliers(long, k, by="group")
-    med = exact_quantiles(long, ["group"], [0.5], names=["median"])
-    return box.join(med, "group", "inner").select(
+    return _box(long, k, "group").select(
         F.col("group").alias(by), "whisker_lo", "q1", "median", "q3", "whisker_hi", "n_out")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spark_insights.operators import features as feat
 from spark_insights.operators import sampling, stats
+from spark_insights.operators.relational import broadcast_if_few
 from spark_insights.session import scratch_path
 from spark_insights.sources.tables import read_table
 
@@ -72,8 +73,8 @@ def sigma_bounds(raw: DataFrame, cols=("months_as_member", "weight"), k: float =
     long = stats.long_measures(raw, {c: c for c in cols}).where(F.col("value").isNotNull())
     s = long.groupBy("measure").agg(F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"),
                                    F.stddev_samp("value").alias("sd"))
-    b = s.select("measure", "n", "mean", "sd", (F.col("mean") - k * F.col("sd")).alias("lower"),
-                 (F.col("mean") + k * F.col("sd")).alias("upper"))
+    b = broadcast_if_few(s.select("measure", "n", "mean", "sd", (F.col("mean") - k * F.col("sd")).alias("lower"),
+                                  (F.col("mean") + k * F.col("sd")).alias("upper")))
     out = long.join(b.select("measure", "lower", "upper"), "measure").groupBy("measure").agg(
         F.count_if((F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper"))).alias("n_outside"))
     return b.join(out, "measure").select(F.col("measure").alias("column"), "n", "mean", "sd", "lower", "upper",
@@ -98,9 +99,9 @@ def quartile_edges(df: DataFrame, cols) -> DataFrame:
     long = stats.long_measures(df, {c: c for c in cols})
     q = stats.exact_quantiles(long, ["measure"], [0.25, 0.5, 0.75], names=["q1", "q2", "q3"])
     mm = long.groupBy("measure").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
-    return q.join(mm, "measure").select(
+    return broadcast_if_few(q.join(mm, "measure").select(
         F.col("measure").alias("feature"),
-        F.array_distinct(F.array("lo", "q1", "q2", "q3", "hi")).alias("edges"))
+        F.array_distinct(F.array("lo", "q1", "q2", "q3", "hi")).alias("edges")))
 
 
 def quantile_bins(raw: DataFrame, col: str = "weight") -> DataFrame:
