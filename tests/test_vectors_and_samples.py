@@ -111,3 +111,11 @@ def test_nearest_vectors_blocked_matches_brute_force(spark):
             assert got[(p, rank)][1] == pytest.approx(dist, abs=1e-9)
     # The probe without a vector: no distances, so the smallest other ids, in order.
     assert [got[(100, r)] for r in range(1, 5)] == [(0, None), (1, None), (2, None), (3, None)]
+
+
+def test_nearest_vectors_are_never_broadcast(spark):
+    from spark_insights.plans.text.retrieval import nearest_vectors
+
+    rows = spark.range(200).selectExpr("id as vec_id", "array(cast(id % 17 as float), cast(id % 5 as float)) as embedding")
+    plan = nearest_vectors(rows, rows.where("vec_id < 20"), block_rows=50)._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan
