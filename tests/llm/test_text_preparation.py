@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -263,3 +264,14 @@ def test_operators_accept_empty_tables(spark, docs):
     for result in (near_duplicates(none), remove_repeated_passages(none), remove_repeated_substrings(none), find_contamination(none, benchmark),
                    mix_sources(none), replace_personal_data(none, b"k")):
         assert result.count() == 0
+
+
+def test_rule_threshold_comes_from_all_labelled_documents(spark):
+    # Made-up texts: 21,000 of ordinary words, of which the last 1,000 in the order of the ids' hashes have symbols in each word.
+    ids = [r["id"] for r in spark.range(21_000).orderBy(F.xxhash64("id")).collect()]
+    bad = spark.createDataFrame([(i,) for i in ids[-1000:]], "doc_id long").withColumn("quality", F.lit(0))
+    labels = spark.range(21_000).withColumnRenamed("id", "doc_id").join(bad, "doc_id", "left").fillna(1)
+    word = F.when(F.col("quality") == 0, "#$word").otherwise("word")
+    docs = labels.select("doc_id", F.array_join(F.transform(F.sequence(F.lit(10), F.lit(69)), lambda i: F.concat(word, i.cast("string"))), " ").alias("text"))
+    kept = apply_rules(docs, fit_rules(docs, labels)).join(labels, "doc_id").groupBy("quality", "kept").count().collect()
+    assert {tuple(r) for r in kept} == {(0, False, 1000), (1, True, 20_000)}
