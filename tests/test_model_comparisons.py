@@ -10,6 +10,8 @@ import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
 
+from spark_insights.plans.bookings import models
+from spark_insights.plans.bookings.evidence import WOE_FEATURES
 from spark_insights.plans.clickstream.recommender_comparison import balanced_weights, compare_recommenders
 from spark_insights.plans.clickstream.models import ITEM_NUMERIC
 from spark_insights.plans.prices.compare import MODELS, Autoregression, compare_forecasts
@@ -90,3 +92,21 @@ def test_recommenders_share_their_sessions(spark, tmp_path):
     top = spark.read.parquet(f"{out}/importances").orderBy("rank").first()
     assert top["feature"] in ("is_first", "recency")
     assert spark.read.parquet(f"{out}/item_metrics").first()["auc"] == 1.0
+
+
+def test_forests_are_fitted_on_several_cores(spark, monkeypatch):
+    """A table of few bytes is read as one task; the rows each forest is fitted on are dealt over more."""
+    fits, fit = [], models.RandomForestClassifier._fit
+
+    def recorded(forest, rows):
+        fits.append((rows.rdd.getNumPartitions(), forest.getCacheNodeIds()))
+        return fit(forest, rows)
+
+    monkeypatch.setattr(models.RandomForestClassifier, "_fit", recorded)
+    monkeypatch.setattr(models, "TREE_RANGE", (2, 3))
+    monkeypatch.setattr(models, "DEPTH_RANGE", (2, 3))
+    rows = [(i, *[float((i // (f + 1)) % 5) for f in range(len(WOE_FEATURES))], int(i % 5 > 2)) for i in range(5000)]
+    schema = "booking_id long, " + ", ".join(f"{f} double" for f in WOE_FEATURES) + ", attended int"
+    got = models.tuned_forest(spark.createDataFrame(rows, schema).coalesce(1), n_iter=1, k=2).first()
+    assert fits == [(min(3, spark.sparkContext.defaultParallelism), True)] * 2
+    assert got["mean_auc"] > 0.9
