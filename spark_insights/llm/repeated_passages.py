@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -80,7 +80,8 @@ def _anchors(length: int):
 
 
 def _full_windows(length: int):
-    reach = length - _levels(length)[0]
+    """Windows whose smallest short window is one of the text's ``anchors``."""
+    span = length - _levels(length)[0] + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,22 +89,28 @@ def _full_windows(length: int):
                 words, levels, left = _windows(part.column("text"), length)
                 anchors = part.column("anchors")
                 places = anchors.flatten().to_numpy() + np.repeat(words.first[:-1], anchors.value_lengths().to_numpy())
-                text = words.text_index()[places]
-                delta = np.zeros(len(left) + 1, np.int64)
-                np.add.at(delta, np.maximum(places - reach, words.first[text]), 1)
-                np.add.at(delta, places + 1, -1)
-                at = np.flatnonzero((np.cumsum(delta[:-1]) > 0) & (left >= length))
+                shared = np.full_like(levels[0], np.iinfo(np.uint64).max)
+                shared[places] = levels[0][places]
+                at = np.flatnonzero((_slide(shared, span, np.minimum) == _slide(levels[0], span, np.minimum)) & (left >= length))
                 text = words.text_index()[at]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("key").take(pa.array(text)), pa.array((at - words.first[text]).astype(np.int32)),
-                     pa.array(levels[2][at].view(np.int64))], ["key", "at", "full"])
+                    [part.column("key").take(pa.array(text)), pa.array(levels[2][at].view(np.int64)),
+                     pa.array((at - words.first[text]).astype(np.int32))], ["key", "full", "at"])
     return run
 
 
-def _repeated(rows: DataFrame, *codes: str) -> DataFrame:
-    """Rows whose ``codes`` other rows share; 0 stands for no window."""
-    rows = rows.where(F.col(codes[-1]) != 0)
-    return rows.join(rows.groupBy(*codes).agg(F.count("*").alias("_n")).where("_n > 1").drop("_n"), [*codes])
+def repeated(*codes: str) -> F.Column:
+    """Whether other rows have the same ``codes``; the last one is 0 where there is no window."""
+    return (F.col(codes[-1]) != 0) & (F.count("*").over(Window.partitionBy(*codes)) > 1)
+
+
+def repeated_around(rows: DataFrame, code: str) -> DataFrame:
+    """Rows whose ``code`` others share together with ``ahead`` or ``behind``.
+
+    Rows dealt by ``code`` serve all counts, so they are exchanged once.
+    """
+    again = rows.repartition(code).withColumn("again", repeated(code)).where("again")
+    return again.withColumn("again", repeated(code, "ahead")).withColumn("again", F.col("again") | repeated(code, "behind")).where("again").drop("again")
 
 
 def join_words(data: np.ndarray, words: Words, kept: np.ndarray) -> pa.Array:
@@ -155,16 +162,13 @@ def remove_repeated_passages(docs: DataFrame, length: int = 35) -> DataFrame:
     docs = docs.drop("n_words", "n_removed", "key", "found")
     keyed = docs.withColumn("key", F.xxhash64("doc_id", "text"))
     texts = keyed.select("key", "text")
-    anchors = materialise(texts.mapInArrow(_anchors(length), "key long, at int, short long, ahead int, behind int"), "anchors")
-    again = materialise(_repeated(anchors, "short"), "repeated")
-    discard(anchors)
-    longer = _repeated(again.drop("behind"), "short", "ahead").select("key", "at") \
-        .unionByName(_repeated(again.drop("ahead"), "short", "behind").select("key", "at"))
-    places = longer.groupBy("key").agg(F.collect_set("at").alias("anchors"))
-    full = materialise(texts.join(places, "key").mapInArrow(_full_windows(length), "key long, at int, full long"), "windows")
-    discard(again)
-    found = materialise(_repeated(full, "full").groupBy("key").agg(F.collect_set("at").alias("found")), "found")
-    discard(full)
+    anchors = texts.mapInArrow(_anchors(length), "key long, at int, short long, ahead int, behind int")
+    places = materialise(repeated_around(anchors, "short").groupBy("key").agg(F.collect_set("at").alias("anchors")), "places")
+    discard()
+    # With ``at`` last, its leading zeros and the next row's key compress as one.
+    full = texts.join(places, "key").mapInArrow(_full_windows(length), "key long, full long, at int")
+    found = materialise(full.withColumn("again", repeated("full")).where("again").groupBy("key").agg(F.collect_set("at").alias("found")), "found")
+    discard(places)
     others = [c for c in docs.columns if c != "text"]
     schema = T.StructType(docs.select(*others).schema.fields).add("text", "string").add("n_words", "long").add("n_removed", "long")
     return keyed.join(found, "key", "left").drop("key").mapInArrow(_remove(length, others), schema).select(*docs.columns, "n_words", "n_removed")

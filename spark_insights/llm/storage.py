@@ -5,7 +5,7 @@ from __future__ import annotations
 import gc
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from spark_insights.session import scratch_path
 
@@ -37,4 +37,4 @@ def discard(*tables: DataFrame) -> None:
         folder = jvm.org.apache.hadoop.fs.Path(path)
         folder.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
     gc.collect()
-    jvm.System.gc()
+    SparkSession.active()._jvm.System.gc()

@@ -21,7 +21,7 @@ from spark_insights.llm.mixing import mix_sources, take_mixed
 from spark_insights.llm.near_duplicates import near_duplicates
 from spark_insights.llm.quality_model import fit_quality, score_quality
 from spark_insights.llm.quality_rules import apply_rules, fit_rules
-from spark_insights.llm.repeated_passages import remove_repeated_passages
+from spark_insights.llm.repeated_passages import remove_repeated_passages, repeated_around
 from spark_insights.llm.repeated_substrings import remove_repeated_substrings
 from spark_insights.llm.surrogates import assign_surrogates, find_entities, replace_personal_data
 from spark_insights.llm.token_records import fetch_token_records, index_token_records, write_token_records
@@ -94,6 +94,13 @@ def test_repeated_substrings_keep_the_first(docs, rows):
     assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in got} == want
 
 
+def test_repeats_are_found_in_one_exchange(spark):
+    rows = spark.createDataFrame([(1, 5, 7, 0), (2, 5, 7, 8), (3, 5, 9, 8), (4, 5, 0, 0), (5, 6, 7, 8)], "id int, code long, ahead int, behind int")
+    found = repeated_around(rows, "code")
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(r.id for r in found.collect()) == [1, 2, 3]
+
+
 def test_common_passages_make_no_large_groups(spark, monkeypatch):
     rng, groups = random.Random(8), []
     passage = "".join(rng.choices("abcdefgh ", k=90))
