@@ -18,10 +18,11 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spark_insights.llm.repeated_passages import repeated_around
 from spark_insights.llm.storage import discard, materialise
 from spark_insights.llm.words import byte_windows, slices, text_bytes
 
@@ -82,9 +83,19 @@ def _anchors(length: int):
     return run
 
 
-def _repeated(rows: DataFrame, *codes: str) -> DataFrame:
-    """Rows whose ``codes`` other rows share."""
-    return rows.join(rows.groupBy(*codes).agg(F.count("*").alias("_n")).where("_n > 1").drop("_n"), [*codes])
+def _cut(texts: DataFrame, cuts: DataFrame, length: int) -> DataFrame:
+    """The pieces of ``texts`` that ``cuts`` name by ``id``, with their bytes and a hash of these."""
+    by_text = cuts.groupBy("id").agg(F.collect_set(F.struct("at", "n", "place", "anchor")).alias("cuts"))
+    piece = F.substring(F.col("text").cast("binary"), F.col("c.at") + 1, F.col("c.n") + length - 1)
+    return texts.join(by_text, "id").select("id", "key", "text", F.explode("cuts").alias("c")) \
+        .select("id", "key", "c.*", piece.alias("piece")).withColumn("code", F.xxhash64("piece"))
+
+
+def sort_out_copies(pieces: DataFrame) -> DataFrame:
+    """Pieces that equal an earlier one (``copy``), and first ones whose anchor has different pieces."""
+    anchor, place = Window.partitionBy("anchor"), F.struct("key", "at")
+    return pieces.repartition("anchor").withColumn("copy", place != F.min(place).over(Window.partitionBy("anchor", "code"))) \
+        .withColumn("several", F.min("code").over(anchor) != F.max("code").over(anchor)).where("copy or several").drop("several")
 
 
 def _split(pieces: DataFrame, length: int, width: int) -> DataFrame:
@@ -151,7 +162,8 @@ def repeated_intervals(shards: list[np.ndarray], length: int) -> tuple[np.ndarra
     sizes = np.array([len(s) for s in shards])
     base = np.cumsum(sizes) - sizes
     before = np.concatenate([np.roll(s, 1)[o] for s, o in zip(shards, orders, strict=True)])
-    lane, differs = np.repeat(np.arange(len(shards)), sizes), np.zeros(sizes.sum(), bool)
+    # Sorting by lane takes linear time for numbers of up to 16 bits.
+    lane, differs = np.repeat(np.arange(len(shards), dtype=np.min_scalar_type(len(shards))), sizes), np.zeros(sizes.sum(), bool)
     for _ in range(length):
         place = np.empty(len(lane), np.int64)
         place[np.argsort(lane, kind="stable")] = np.arange(len(lane))
@@ -226,25 +238,23 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 100) -> DataFrame:
     docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans", "key", "found")
     keyed = docs.withColumn("key", F.struct(F.coalesce("doc_id", F.lit(-2**63)).alias("doc"), F.xxhash64("text").alias("text")))
     texts = keyed.select(F.xxhash64("key").alias("id"), "key", "text")
-    anchors = materialise(texts.select("id", "text").mapInArrow(_anchors(length), "id long, at int, n short, place short, anchor long, ahead int, behind int"), "anchors")
-    again = materialise(_repeated(anchors, "anchor"), "repeated")
-    discard(anchors)
-    cuts = F.struct("at", "n", "place", "anchor").alias("cut")
-    longer = _repeated(again.drop("behind").where("ahead != 0"), "anchor", "ahead").select("id", cuts) \
-        .unionByName(_repeated(again.drop("ahead").where("behind != 0"), "anchor", "behind").select("id", cuts))
-    shared = materialise(longer.groupBy("id").agg(F.collect_set("cut").alias("cuts")), "shared")
-    discard(again)
-    piece = F.substring(F.col("text").cast("binary"), F.col("c.at") + 1, F.col("c.n") + length - 1)
-    pieces = materialise(texts.dropDuplicates(["key"]).join(shared, "id").select("key", "text", F.explode("cuts").alias("c"))
-                         .select("key", "c.*", piece.alias("piece")).withColumn("code", F.xxhash64("piece")), "pieces")
+    anchors = texts.select("id", "text").mapInArrow(_anchors(length), "id long, at int, n short, place short, anchor long, ahead int, behind int")
+    shared = materialise(repeated_around(anchors, "anchor").select("id", "at", "n", "place", "anchor"), "shared")
+    discard()
+    # Most pieces are copies, which their hashes tell; only the bytes of the others are kept.
+    sorted_out = materialise(sort_out_copies(_cut(texts, shared, length).drop("piece")), "places")
     discard(shared)
+    pieces = materialise(_cut(texts, sorted_out.where("not copy"), length).drop("id"), "pieces")
+    discard()
     copies, apart, written = group_pieces(pieces, length)
-    rows = apart.count()
-    later = apart.withColumn("doc", F.col("key.doc")).withColumn("bucket", F.pmod("anchor", F.lit(rows // 4096 + 1))) \
-        .withColumn("key", F.to_json("key")).groupBy("bucket").applyInPandas(_later_copies(length), "key string, at int, n short") \
+    copies = copies.unionByName(sorted_out.where("copy").select("key", "at", "n"))
+    # Buckets are small but take long to sort, so tasks must not be merged by their size in bytes.
+    buckets = apart.count() // 4096 + 1
+    later = apart.withColumn("doc", F.col("key.doc")).withColumn("bucket", F.pmod("anchor", F.lit(buckets))) \
+        .withColumn("key", F.to_json("key")).repartition(buckets, "bucket").groupBy("bucket").applyInPandas(_later_copies(length), "key string, at int, n short") \
         .withColumn("key", F.from_json("key", _KEY))
     found = materialise(copies.unionByName(later).groupBy("key").agg(F.collect_list(F.struct("at", "n")).alias("found")), "found")
-    discard(pieces, *written)
+    discard(sorted_out, pieces, *written)
     others = [c for c in docs.columns if c != "text"]
     schema = T.StructType(docs.select(*others).schema.fields).add("kept", "binary")
     for c in ("n_bytes", "n_removed", "n_spans"):

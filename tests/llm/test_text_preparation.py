@@ -22,7 +22,7 @@ from spark_insights.llm.near_duplicates import near_duplicates
 from spark_insights.llm.quality_model import fit_quality, score_quality
 from spark_insights.llm.quality_rules import apply_rules, fit_rules
 from spark_insights.llm.repeated_passages import remove_repeated_passages, repeated_around
-from spark_insights.llm.repeated_substrings import remove_repeated_substrings
+from spark_insights.llm.repeated_substrings import remove_repeated_substrings, sort_out_copies
 from spark_insights.llm.surrogates import assign_surrogates, find_entities, replace_personal_data
 from spark_insights.llm.token_records import fetch_token_records, index_token_records, write_token_records
 from spark_insights.llm.tool_calls import link_tool_calls
@@ -101,6 +101,12 @@ def test_repeats_are_found_in_one_exchange(spark):
     assert sorted(r.id for r in found.collect()) == [1, 2, 3]
 
 
+def test_bytes_are_kept_only_for_pieces_that_differ(spark):
+    rows = [(1, 0, 5, 70), (2, 0, 5, 70), (3, 0, 6, 80), (4, 0, 6, 81), (4, 9, 6, 81), (5, 0, 7, 90)]
+    pieces = spark.createDataFrame(rows, "key int, at int, anchor long, code long")
+    assert sorted((r.key, r.at, r.copy) for r in sort_out_copies(pieces).collect()) == [(2, 0, True), (3, 0, False), (4, 0, False), (4, 9, True)]
+
+
 def test_common_passages_make_no_large_groups(spark, monkeypatch):
     rng, groups = random.Random(8), []
     passage = "".join(rng.choices("abcdefgh ", k=90))
