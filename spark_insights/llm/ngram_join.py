@@ -82,8 +82,12 @@ def _few_unshared(unshared: F.Column, n: F.Column, percent: int) -> F.Column:
 
 
 def _own(counted: DataFrame) -> DataFrame:
-    """How many of the listed n-grams of each set no other set holds."""
-    owners = counted.select("name", F.explode("grams").alias("gram")).groupBy("gram").agg(F.min("name").alias("name"), F.max("name").alias("other"))
+    """How many of the listed n-grams of each set no other set holds.
+
+    Most n-grams are rare, so they are dealt before they are counted: counts of each task's
+    own rows would merge few of them and make every row larger.
+    """
+    owners = counted.select("name", F.explode("grams").alias("gram")).repartition("gram").groupBy("gram").agg(F.min("name").alias("name"), F.max("name").alias("other"))
     return owners.where("name = other").groupBy("name").agg(F.count("*").alias("own"))
 
 

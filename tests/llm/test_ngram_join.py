@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from spark_insights.llm.ngram_join import ngram_join
+from spark_insights.llm.ngram_join import _own, ngram_join
 
 ADDED = "doc_id long, text string, id string, name string, n string, gram string"
 
@@ -55,3 +55,10 @@ def test_matches_all_pairs(spark, rows, percent):
 
 def test_empty_table(spark):
     assert ngram_join(spark.createDataFrame([], ADDED)).count() == 0
+
+
+def test_ngrams_are_exchanged_before_they_are_counted(spark):
+    own = _own(spark.createDataFrame([(1, [5, 6, 7]), (2, [6, 8]), (3, [6])], "name long, grams array<long>"))
+    plan = own._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan[plan.index("Exchange hashpartitioning(gram"):]
+    assert sorted(map(tuple, own.collect())) == [(1, 2), (2, 1)]
