@@ -71,8 +71,12 @@ def latest_per_key(table: DataFrame, keys: list[str], cols: list[str]) -> DataFr
 
 def read_batches(spark: SparkSession, table: str) -> DataFrame:
     """The written batches, each from its latest complete attempt (unfinished attempts
-    hold only hidden temporary files and contribute no rows)."""
+    hold only hidden temporary files and contribute no rows).
+
+    The list of latest attempts, one short row per batch, is broadcast: an exchange by
+    batch would put all rows of a batch in one task.
+    """
     written = spark.read.option("basePath", table).parquet(table) \
         .withColumn("attempt", F.col("attempt").cast("string"))
     latest = written.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    return written.join(latest, ["batch_id", "attempt"], "left_semi").drop("attempt")
+    return written.join(F.broadcast(latest), ["batch_id", "attempt"], "left_semi").drop("attempt")

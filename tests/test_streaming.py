@@ -127,3 +127,22 @@ def test_batch_writer_replay_is_not_counted_twice(spark, scratch):
     write(batch.withColumn("n_clicks", F.lit(6).cast("bigint")), 1)
     assert spark.read.parquet(table).count() == 3
     assert read_batches(spark, table).count() == 2
+
+
+def test_reading_a_large_batch_does_not_gather_it_in_one_task(spark, scratch):
+    table = os.path.join(scratch, "t")
+    write = batch_writer(table)
+    write(spark.range(0, 4000, 1, 4).select(F.col("id").alias("session"), F.lit(1).alias("n")), 0)
+    write(spark.range(0, 4000, 1, 4).select(F.col("id").alias("session"), F.lit(2).alias("n")), 1)
+    threshold = spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    # Written batches outgrow any size that Spark would broadcast by itself.
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = read_batches(spark, table).withColumn("task", F.spark_partition_id())
+        per_task = [r["count"] for r in rows.groupBy("task").count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", threshold)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sum(per_task) == 8000
+    assert max(per_task) < 4000
